@@ -17,26 +17,29 @@ from tallyspark.sources.index_text import posting_text, unwritable_docs
 TF_COLUMNS = ["term", "doc", "freq"]
 
 
-def tokenize_ascii(docs: DataFrame, keep_empty: bool = True) -> DataFrame:
-    """``doc, term`` per ASCII token of ``docs(doc, text)``; the empty term is kept by default."""
-    tokens = docs.select("doc", F.explode(ascii_tokens("text")).alias("tok"))
-    out = tokens.select("doc", ascii_term("tok").alias("term"))
+def tokenize_ascii(docs: DataFrame, keep_empty: bool = True, by: tuple[str, ...] = ("doc",)) -> DataFrame:
+    """``doc, term`` per ASCII token of ``docs(doc, text)``; the empty term is kept by default.
+
+    ``by`` names the columns that identify a document and are carried to every token.
+    """
+    tokens = docs.select(*by, F.explode(ascii_tokens("text")).alias("tok"))
+    out = tokens.select(*by, ascii_term("tok").alias("term"))
     return out if keep_empty else out.where(F.col("term") != "")
 
 
-def tokenize_letters(docs: DataFrame, keep_empty: bool = True) -> DataFrame:
+def tokenize_letters(docs: DataFrame, keep_empty: bool = True, by: tuple[str, ...] = ("doc",)) -> DataFrame:
     """``doc, term`` per letter token of whole documents ``docs(doc, text)``.
 
     Give it whole files, not lines: the tokenizer fuses words across line breaks.
     """
-    tokens = docs.select("doc", F.explode(letter_tokens("text")).alias("tok"))
-    out = tokens.select("doc", letter_term("tok").alias("term"))
+    tokens = docs.select(*by, F.explode(letter_tokens("text")).alias("tok"))
+    out = tokens.select(*by, letter_term("tok").alias("term"))
     return out if keep_empty else out.where(F.col("term") != "")
 
 
-def term_frequencies(tokens: DataFrame) -> DataFrame:
+def term_frequencies(tokens: DataFrame, by: tuple[str, ...] = ("doc",)) -> DataFrame:
     """``term, doc, freq``: tokens counted per term and document (partial counts map-side)."""
-    return tokens.groupBy("term", "doc").agg(F.count(F.lit(1)).alias("freq"))
+    return tokens.groupBy("term", *by).agg(F.count(F.lit(1)).alias("freq"))
 
 
 def inverted_index(tf: DataFrame) -> DataFrame:

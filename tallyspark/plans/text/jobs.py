@@ -247,3 +247,49 @@ def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent ASCII terms of the corpus with their totals."""
     return sketches.top_terms(term_frequencies_ascii(spark, tables_dir), k)
+
+
+REPLAY_COLUMNS = ["query_id", "command", "doc", "term", "value", "total", "pct", "rank"]
+
+
+def query_log_replay(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Answer every logged command of the search log, one long table of answers.
+
+    Searches run on the ASCII index, lookups on the stored posting-text index, and totals, shares
+    and dumps on the letter index - the index each console command used. Columns:
+    ``query_id, command, doc, term, value, total, pct, rank`` where ``value`` is the score,
+    count or total the command reports. A dump is answered by one row per logged dump holding
+    the number of entries; with ``output`` the answers are written partitioned by command and the
+    dump lines themselves are written once, to ``<output>/dump_lines``.
+    """
+    log = _log(spark, tables_dir)
+    ascii_tf = term_frequencies_ascii(spark, tables_dir)
+    letters = _letters_tf(spark, tables_dir)
+    stored = index_load(spark, tables_dir)
+
+    def shape(df: DataFrame, command: str, **cols) -> DataFrame:
+        exprs = {"doc": "string", "term": "string", "value": "bigint", "total": "bigint",
+                 "pct": "double", "rank": "int"}
+        return df.select("query_id", F.lit(command).alias("command"), *[
+            (F.col(cols[c]) if c in cols else F.lit(None)).cast(t).alias(c) for c, t in exprs.items()])
+
+    entries = letters.agg(F.count(F.lit(1)).alias("n")).scalar()
+    dumps = search_log.logged(log, "dump").select("query_id", entries.alias("n"))
+    parts = [
+        shape(search_log.ranked_results(log, ascii_tf), "search", doc="doc", value="score", rank="rank"),
+        shape(search_log.lookups(log, stored), "lookup", doc="doc", value="freq", rank="rank"),
+        shape(search_log.term_totals(log, letters), "total", term="term", value="total"),
+        shape(search_log.corpus_shares(log, letters), "corpus_share", term="term", value="freq",
+              total="total", pct="pct"),
+        shape(search_log.doc_shares(log, letters), "doc_share", doc="doc", term="term", value="freq",
+              total="total", pct="pct"),
+        shape(dumps, "dump", value="n"),
+    ]
+    answers = parts[0]
+    for p in parts[1:]:
+        answers = answers.unionByName(p)
+    if output is not None:
+        answers.write.mode("errorifexists").partitionBy("command").parquet(f"{output}/answers")
+        search.index_dump(letters).select("line").write.mode("errorifexists").text(f"{output}/dump_lines")
+        return spark.read.parquet(f"{output}/answers").select(*REPLAY_COLUMNS)
+    return answers

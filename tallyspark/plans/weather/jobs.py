@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import weather as ops
-from tallyspark.operators.stats import moments, variance_from_moments
+from tallyspark.operators import stats as stat_ops
 from tallyspark.plans import read_table
 from tallyspark.sources import weather as src
 
@@ -145,5 +145,5 @@ def station_temperature_variance(spark: SparkSession, tables_dir: str) -> DataFr
     """
     raw = _raw(spark, tables_dir).select("record", "source_file", "ingested_at").dropDuplicates()
     obs = src.parse_weather(raw, keep=()).where(F.col("temp") != 9999)
-    m = variance_from_moments(moments(obs, "temp", by=["station"]))
+    m = stat_ops.variance_from_moments(stat_ops.moments(obs, "temp", by=["station"]))
     return m.select("station", "n", (F.col("sum_x") / F.col("n")).alias("mean"), "variance")

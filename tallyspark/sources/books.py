@@ -7,9 +7,7 @@ different folders form one document and their counts add up.
 from __future__ import annotations
 
 import posixpath
-import re
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,30 +53,37 @@ def list_files(root: str) -> list[str]:
     return sorted(i.path for i in infos if i.type == fs.FileType.File)
 
 
-_LINE_BREAK = re.compile(r"\r\n|\r|\n")
-
-
 def _read_files(root: str, by_line: bool):
+    """The per-task reader for ``mapInPandas``; self-contained, so executors need only pyarrow."""
+
     def read(batches):
-        filesystem, _ = _file_system(root)
+        import posixpath as pp
+        import re as regex
+
+        import pandas
+        from pyarrow import fs as pafs
+
+        uri = root if "://" in root else "file://" + pp.abspath(root)
+        filesystem, _ = pafs.FileSystem.from_uri(uri)
+        breaks = regex.compile(r"\r\n|\r|\n")
         for pdf in batches:
             docs, nums, texts = [], [], []
             for path in pdf["path"]:
                 with filesystem.open_input_stream(path) as stream:
                     text = stream.read().decode("utf-8", errors="replace")
-                name = posixpath.basename(path)
+                name = pp.basename(path)
                 if not by_line:
                     docs.append(name)
                     nums.append(0)
                     texts.append(text)
                     continue
-                lines = _LINE_BREAK.split(text) if text else []
+                lines = breaks.split(text) if text else []
                 if lines and lines[-1] == "":
                     lines.pop()
                 docs.extend([name] * len(lines))
                 nums.extend(range(len(lines)))
                 texts.extend(lines)
-            yield pd.DataFrame({"doc": docs, "line_no": nums, "text": texts})
+            yield pandas.DataFrame({"doc": docs, "line_no": nums, "text": texts})
 
     return read
 
