@@ -44,8 +44,8 @@ def keyword_lookup(tf: DataFrame, term: str) -> DataFrame:
     return number_rows(hits, [F.col("freq").desc(), F.col("doc").asc()])
 
 
-def ranked_search(tf: DataFrame, query: str | Sequence[str]) -> DataFrame:
-    """``doc, score, rank``: documents holding any query word, by summed counts.
+def search_scores(tf: DataFrame, query: str | Sequence[str]) -> DataFrame:
+    """``doc, score``: summed counts of the query words per document holding any of them.
 
     Each occurrence of a word counts, so a repeated word adds its count again. The query is a
     handful of words: it is broadcast and also pushed into the scan as an ``IN`` filter.
@@ -54,9 +54,13 @@ def ranked_search(tf: DataFrame, query: str | Sequence[str]) -> DataFrame:
     words = query_frame(spark, query).groupBy("term").agg(F.count(F.lit(1)).alias("times"))
     distinct = sorted(set(_words(query)))
     hits = tf.where(F.col("term").isin(distinct)).join(F.broadcast(words), "term")
-    scored = hits.groupBy("doc").agg(
+    return hits.groupBy("doc").agg(
         F.sum(F.col("freq") * F.col("times")).cast("bigint").alias("score")).where("score > 0")
-    return number_rows(scored, [F.col("score").desc(), F.col("doc").asc()])
+
+
+def ranked_search(tf: DataFrame, query: str | Sequence[str]) -> DataFrame:
+    """``doc, score, rank``: documents holding any query word, by summed counts, ties by doc."""
+    return number_rows(search_scores(tf, query), [F.col("score").desc(), F.col("doc").asc()])
 
 
 def missing_terms(tf: DataFrame, query: str | Sequence[str]) -> DataFrame:

@@ -83,7 +83,9 @@ def _read_files(root: str, by_line: bool):
                 docs.extend([name] * len(lines))
                 nums.extend(range(len(lines)))
                 texts.extend(lines)
-            yield pandas.DataFrame({"doc": docs, "line_no": nums, "text": texts})
+            if docs:
+                yield pandas.DataFrame({"doc": docs, "line_no": pandas.Series(nums, dtype="int64"),
+                                        "text": texts})
 
     return read
 
