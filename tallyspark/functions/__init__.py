@@ -5,6 +5,7 @@ from tallyspark.functions.text import (
     ascii_tokens,
     base_name,
     letter_term,
+    letter_terms,
     letter_tokens,
     query_words,
     strip_white,
@@ -17,6 +18,6 @@ from tallyspark.functions.weather import (
 )
 
 __all__ = [
-    "ascii_term", "ascii_tokens", "base_name", "letter_term", "letter_tokens", "query_words",
+    "ascii_term", "ascii_tokens", "base_name", "letter_term", "letter_terms", "letter_tokens", "query_words",
     "strip_white", "is_valid_record", "line_body", "quarantine_reason", "weather_fields",
 ]

@@ -24,6 +24,8 @@ ASCII_TERM_DROP = "[^a-z]"
 # What the letter tokenizer drops: every non-letter, and every code point above U+FFFF
 # (the indexer tested UTF-16 units, so supplementary letters never counted as letters).
 LETTER_TERM_DROP = "[^\\p{L}]|[\\x{10000}-\\x{10FFFF}]"
+# The same, applied to whole text: spaces survive so that the text still splits into tokens.
+LETTER_TEXT_DROP = "[^\\p{L} ]|[\\x{10000}-\\x{10FFFF}]"
 # White space for query words: space, tab, LF, VT, FF, CR.
 QUERY_WHITE = "[ \\t\\n\\x0B\\f\\r]"
 
@@ -63,6 +65,20 @@ def letter_term(token: Column | str) -> Column:
     return F.regexp_replace(F.lower(_col(token)), LETTER_TERM_DROP, "")
 
 
+def letter_terms(text: Column | str) -> Column:
+    """All letter terms of ``text`` as an array, in one pass over the whole text.
+
+    Equal to ``transform(letter_tokens(text), letter_term)``: removing characters never adds or
+    removes a space, so cleaning the text before splitting it gives the same pieces, with one
+    regular-expression pass per document instead of one per token.
+    """
+    t = _col(text)
+    trimmed = F.rtrim(t)
+    cleaned = F.regexp_replace(F.lower(trimmed), LETTER_TEXT_DROP, "")
+    return F.when((t != "") & (trimmed == ""), F.array().cast("array<string>")).otherwise(
+        F.split(cleaned, " ", -1))
+
+
 def query_words(text: Column | str) -> Column:
     """Words of a typed query: split on runs of white space, empty words dropped, case kept."""
     return F.filter(F.split(_col(text), QUERY_WHITE + "+", -1), lambda w: w != "")

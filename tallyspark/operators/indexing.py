@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.text import ascii_term, ascii_tokens, letter_term, letter_tokens
+from tallyspark.functions.text import ascii_term, ascii_tokens, letter_terms
 from tallyspark.operators.ordering import number_rows
 from tallyspark.sources.index_text import posting_text, unwritable_docs
 
@@ -32,8 +32,7 @@ def tokenize_letters(docs: DataFrame, keep_empty: bool = True, by: tuple[str, ..
 
     Give it whole files, not lines: the tokenizer fuses words across line breaks.
     """
-    tokens = docs.select(*by, F.explode(letter_tokens("text")).alias("tok"))
-    out = tokens.select(*by, letter_term("tok").alias("term"))
+    out = docs.select(*by, F.explode(letter_terms("text")).alias("term"))
     return out if keep_empty else out.where(F.col("term") != "")
 
 

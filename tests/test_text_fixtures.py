@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.functions.text import ascii_term, ascii_tokens, letter_term, letter_tokens
+from tallyspark.functions.text import ascii_term, ascii_tokens, letter_term, letter_terms, letter_tokens
 from tallyspark.operators import indexing, search
 from tallyspark.sources import index_text
 
@@ -50,9 +50,11 @@ def test_tokenizer_edges(spark, text, ascii, letters):
     df = spark.createDataFrame([(text,)], "t string")
     row = df.select(
         F.transform(ascii_tokens("t"), lambda x: ascii_term(x)).alias("a"),
-        F.transform(letter_tokens("t"), lambda x: letter_term(x)).alias("l")).first()
+        F.transform(letter_tokens("t"), lambda x: letter_term(x)).alias("l"),
+        letter_terms("t").alias("w")).first()
     assert row.a == ascii
     assert row.l == letters
+    assert row.w == letters
 
 
 def _pairs(df, *cols):
