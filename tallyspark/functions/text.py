@@ -65,20 +65,44 @@ def letter_term(token: Column | str) -> Column:
     return F.regexp_replace(F.lower(_col(token)), LETTER_TERM_DROP, "")
 
 
-def letter_terms(text: Column | str) -> Column:
+def letter_terms(text: Column | str, continued: Column | None = None) -> Column:
     """All letter terms of ``text`` as an array, in one pass over the whole text.
 
     Equal to ``transform(letter_tokens(text), letter_term)``: removing characters never adds or
     removes a space, so cleaning the text before splitting it gives the same pieces, with one
     regular-expression pass per document instead of one per token.
+
+    With ``continued`` the input is a piece cut by :func:`text_pieces` (already trimmed as a
+    whole) and ``continued`` is true for every piece but the first: such a piece starts with the
+    space that separated it from the previous one, so the empty string before it is no token.
     """
     t = _col(text)
+    if continued is not None:
+        pieces = F.split(F.regexp_replace(F.lower(t), LETTER_TEXT_DROP, ""), " ", -1)
+        return F.when(continued, F.slice(pieces, 2, F.size(pieces))).otherwise(pieces)
     trimmed = F.rtrim(t)
     cleaned = F.regexp_replace(F.lower(trimmed), LETTER_TEXT_DROP, "")
     return F.when((t != "") & (trimmed == ""), F.array().cast("array<string>")).otherwise(
         F.split(cleaned, " ", -1))
 
 
+def text_pieces(text: Column | str, max_chars: int) -> Column:
+    """``text`` cut into pieces of at most about ``max_chars`` characters, always before a space.
+
+    Trailing spaces are dropped first (no tokenizer counts them). Every piece after the first
+    starts with a space, and the pieces joined give the trimmed text back, so both tokenizers
+    read the pieces exactly as they read the whole text (see :func:`letter_terms`). A piece only
+    exceeds ``max_chars`` when a run of that many characters holds no space. Empty text is one
+    empty piece; text of spaces only has none.
+    """
+    t = _col(text)
+    trimmed = F.rtrim(t)
+    pattern = f"(?s).{{1,{int(max_chars)}}}(?= )|.[^ ]*"
+    return (F.when(t == "", F.array(F.lit("")))
+            .when(trimmed == "", F.array().cast("array<string>"))
+            .otherwise(F.regexp_extract_all(trimmed, F.lit(pattern), 0)))
+
+
 def query_words(text: Column | str) -> Column:
     """Words of a typed query: split on runs of white space, empty words dropped, case kept."""
     return F.filter(F.split(_col(text), QUERY_WHITE + "+", -1), lambda w: w != "")

@@ -30,9 +30,11 @@ def tokenize_ascii(docs: DataFrame, keep_empty: bool = True, by: tuple[str, ...]
 def tokenize_letters(docs: DataFrame, keep_empty: bool = True, by: tuple[str, ...] = ("doc",)) -> DataFrame:
     """``doc, term`` per letter token of whole documents ``docs(doc, text)``.
 
-    Give it whole files, not lines: the tokenizer fuses words across line breaks.
+    Give it whole files, not lines: the tokenizer fuses words across line breaks. Files cut into
+    pieces by ``text_pieces`` (a ``piece`` column numbering them from 0) are read as wholes.
     """
-    out = docs.select(*by, F.explode(letter_terms("text")).alias("term"))
+    continued = (F.col("piece") > 0) if "piece" in docs.columns else None
+    out = docs.select(*by, F.explode(letter_terms("text", continued)).alias("term"))
     return out if keep_empty else out.where(F.col("term") != "")
 
 
@@ -41,32 +43,45 @@ def term_frequencies(tokens: DataFrame, by: tuple[str, ...] = ("doc",)) -> DataF
     return tokens.groupBy("term", *by).agg(F.count(F.lit(1)).alias("freq"))
 
 
-def inverted_index(tf: DataFrame) -> DataFrame:
+def inverted_index(tf: DataFrame, max_postings: int | None = None) -> DataFrame:
     """``term, postings, n_docs, total``: each term's postings, highest freq first, ties by doc.
 
-    One row per term holds its whole posting list, so this is an export form; queries use ``tf``.
+    By default one row per term holds its whole posting list - an export form; queries use ``tf``.
+    A term found in most documents makes that row as large as the corpus, so ``max_postings``
+    splits a list into rows of at most that many postings: rows of a term are numbered by a
+    ``chunk`` column (0, 1, ...) in posting order, every posting is kept, and ``n_docs`` and
+    ``total`` then describe the row's own postings. Chunks are cut by a distributed numbering, so
+    no step gathers a whole posting list.
     """
-    grouped = tf.groupBy("term").agg(
+    rows, keys = tf, ["term"]
+    if max_postings is not None:
+        ranked = number_rows(tf.select("term", "doc", "freq"),
+                             [F.col("freq").desc(), F.col("doc").asc()], by=["term"], name="_r")
+        rows = ranked.withColumn("chunk", F.expr(f"(_r - 1) div {int(max_postings)}"))
+        keys = ["term", "chunk"]
+    grouped = rows.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct((-F.col("freq")).alias("k"), "doc"))).alias("s"),
         F.sum("freq").cast("bigint").alias("total"))
     postings = F.transform("s", lambda p: F.struct(p["doc"].alias("doc"), (-p["k"]).alias("freq")))
-    return grouped.select("term", postings.alias("postings"),
+    return grouped.select(*keys, postings.alias("postings"),
                           F.size("s").cast("bigint").alias("n_docs"), "total")
 
 
-def index_lines(tf: DataFrame) -> tuple[DataFrame, DataFrame]:
+def index_lines(tf: DataFrame, max_postings: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Posting text per term, and the documents left out because their names hold white space.
 
     Returns ``(lines, left_out)``: ``lines`` has ``term, postings, line`` where ``postings`` is the
     text after the tab and ``line`` is ``term<TAB>postings``; ``left_out`` lists the documents
-    that the text format cannot express.
+    that the text format cannot express. With ``max_postings`` a term may take several lines
+    (``chunk`` column), which a loader sums back together.
     """
     bad = unwritable_docs(tf)
     kept = tf.join(bad, "doc", "left_anti")
-    idx = inverted_index(kept)
+    idx = inverted_index(kept, max_postings)
+    keys = ["term"] if max_postings is None else ["term", "chunk"]
     text = posting_text(F.col("postings"))
-    lines = idx.select("term", text.alias("postings")).select(
-        "term", "postings", F.concat("term", F.lit("\t"), "postings").alias("line"))
+    lines = idx.select(*keys, text.alias("postings")).select(
+        *keys, "postings", F.concat("term", F.lit("\t"), "postings").alias("line"))
     return lines, bad
 
 

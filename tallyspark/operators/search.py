@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.text import query_words
+from tallyspark.functions.text import ascii_term, ascii_tokens, letter_terms, query_words
 from tallyspark.operators.ordering import number_rows
 
 
@@ -133,19 +133,25 @@ def term_shares_all(tf: DataFrame) -> DataFrame:
     return per_term.select("term", "total", "n_docs", _share(F.col("total"), n).alias("pct"))
 
 
-def tokenizer_comparison(tf_ascii: DataFrame, tf_letters: DataFrame, doc_names: DataFrame) -> DataFrame:
+def tokenizer_comparison(docs: DataFrame, doc_names: DataFrame) -> DataFrame:
     """Per document, token and term counts under both tokenizers and the terms they share.
 
-    ``doc_names`` lists every document (so one without tokens still gets a row of zeros).
+    ``docs(doc, text)`` are whole documents, or pieces with a ``piece`` column; ``doc_names`` lists every document (so one without
+    tokens still gets a row of zeros). Each text is read once: one generator emits its ASCII and
+    its letter terms, tagged, and one aggregate per (doc, term) counts both.
     """
-    a = tf_ascii.select("term", "doc", F.col("freq").alias("fa"))
-    b = tf_letters.select("term", "doc", F.col("freq").alias("fb"))
-    both = a.join(b, ["term", "doc"], "full_outer")
-    per_doc = both.groupBy("doc").agg(
+    tagged = F.concat(
+        F.transform(ascii_tokens("text"), lambda t: F.struct(F.lit(1).alias("k"), ascii_term(t).alias("term"))),
+        F.transform(letter_terms("text", (F.col("piece") > 0) if "piece" in docs.columns else None),
+                    lambda t: F.struct(F.lit(2).alias("k"), t.alias("term"))))
+    terms = docs.select("doc", F.explode(tagged).alias("t")).select("doc", "t.k", "t.term")
+    per_term = terms.groupBy("doc", "term").agg(
+        F.count_if(F.col("k") == 1).alias("fa"), F.count_if(F.col("k") == 2).alias("fb"))
+    per_doc = per_term.groupBy("doc").agg(
         F.sum("fa").alias("ascii_tokens"), F.sum("fb").alias("letter_tokens"),
-        F.count("fa").alias("ascii_terms"), F.count("fb").alias("letter_terms"),
-        F.count(F.when(F.col("fa").isNotNull() & F.col("fb").isNotNull(), 1)).alias("shared_terms"))
-    docs = doc_names.select("doc").distinct()
+        F.count_if(F.col("fa") > 0).alias("ascii_terms"), F.count_if(F.col("fb") > 0).alias("letter_terms"),
+        F.count_if((F.col("fa") > 0) & (F.col("fb") > 0)).alias("shared_terms"))
+    names = doc_names.select("doc").distinct()
     cols = ["ascii_tokens", "letter_tokens", "ascii_terms", "letter_terms", "shared_terms"]
-    return docs.join(per_doc, "doc", "left").select(
+    return names.join(per_doc, "doc", "left").select(
         "doc", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])

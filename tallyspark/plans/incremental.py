@@ -21,8 +21,8 @@ from tallyspark.sources import epoch_log
 from tallyspark.sources.books import latest_book_files
 from tallyspark.sources.weather import parse_weather
 
-VERSIONS_SCHEMA = "path string, fetched_at timestamp, vhash long"
-POSTINGS_SCHEMA = "path string, fetched_at timestamp, vhash long, term string, freq long"
+VERSIONS_SCHEMA = "path string, fetched_at timestamp, version string"
+POSTINGS_SCHEMA = "path string, fetched_at timestamp, version string, term string, freq long"
 DAILY_SCHEMA = "station string, obs_date string, temp int"
 CALENDAR_SCHEMA = "key string, value long"
 
@@ -37,14 +37,14 @@ def apply_book_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id
     if epoch_log.is_committed(spark, versions_root, batch_id):
         return False
     latest = latest_book_files(batch).select(
-        "path", "fetched_at", F.xxhash64("content").alias("vhash"), "content")
-    version = ("path", "fetched_at", "vhash")
+        "path", "fetched_at", F.md5("content").alias("version"), "content")
+    version = ("path", "fetched_at", "version")
     tokens = indexing.tokenize_ascii(latest.withColumnRenamed("content", "text"), by=version)
     postings = indexing.term_frequencies(tokens, by=version).select(
         *version, "term", F.col("freq").cast("long").alias("freq"))
     if not epoch_log.is_committed(spark, postings_root, batch_id):
         epoch_log.append(postings, postings_root, batch_id)
-    epoch_log.append(latest.select("path", "fetched_at", "vhash"), versions_root, batch_id)
+    epoch_log.append(latest.select(*version), versions_root, batch_id)
     return True
 
 
@@ -52,11 +52,11 @@ def current_book_index(spark: SparkSession, store: str) -> DataFrame:
     """``term, doc, freq`` of the latest fetch of every indexed path, summed per base name."""
     versions = epoch_log.read(spark, f"{store}/versions", VERSIONS_SCHEMA)
     chosen = versions.groupBy("path").agg(
-        F.max(F.struct("fetched_at", "vhash", (-F.col("epoch")).alias("neg"))).alias("v")
-    ).select("path", F.col("v.fetched_at").alias("fetched_at"), F.col("v.vhash").alias("vhash"),
+        F.max(F.struct("fetched_at", "version", (-F.col("epoch")).alias("neg"))).alias("v")
+    ).select("path", F.col("v.fetched_at").alias("fetched_at"), F.col("v.version").alias("version"),
              (-F.col("v.neg")).alias("epoch"))
     postings = epoch_log.read(spark, f"{store}/postings", POSTINGS_SCHEMA)
-    rows = postings.join(chosen, ["path", "fetched_at", "vhash", "epoch"])
+    rows = postings.join(chosen, ["path", "fetched_at", "version", "epoch"])
     return rows.groupBy("term", base_name("path").alias("doc")).agg(
         F.sum("freq").cast("bigint").alias("freq"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.text import base_name
 from tallyspark.operators import indexing, search, search_log, sketches
 from tallyspark.plans import read_table
+from tallyspark.session import fix_rows
 from tallyspark.sources import books, index_text
 
 # Demonstration parameters: words of the bundled invented corpus (see README).
@@ -58,36 +59,41 @@ def term_frequencies_letters_no_empty(spark: SparkSession, tables_dir: str) -> D
 
 
 def index_build_by_line(spark: SparkSession, corpus_root: str, output: str | None = None,
-                        report: str | None = None) -> DataFrame:
+                        report: str | None = None, max_postings: int | None = None) -> DataFrame:
     """Index a folder of book files read line by line: one posting-text line per term.
 
     Every file below ``corpus_root`` is read by line and tagged with its base name; terms are
     ASCII terms. Documents whose names hold white space cannot be written and are left out;
     with ``output`` the lines are written sorted by term (an existing folder is refused) and the
-    left-out names go to ``report`` (default ``<output>_left_out``).
+    left-out names go to ``report`` (default ``<output>_left_out``). ``max_postings`` lets a
+    common term's postings span several lines.
     """
     lines = books.read_corpus_lines(spark, corpus_root)
     tf = indexing.term_frequencies(indexing.tokenize_ascii(lines))
-    out, left_out = indexing.index_lines(tf)
+    out, left_out = indexing.index_lines(tf, max_postings)
     if output is not None:
         index_text.write_index_text(out, output)
         left_out.write.mode("errorifexists").csv(report or output.rstrip("/") + "_left_out")
     return out
 
 
-def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each ASCII term's postings in one row, highest count first, ties by document."""
-    return indexing.inverted_index(term_frequencies_ascii(spark, tables_dir))
+def inverted_index(spark: SparkSession, tables_dir: str, max_postings: int | None = None) -> DataFrame:
+    """Each ASCII term's postings in one row, highest count first, ties by document.
+
+    ``max_postings`` splits long posting lists over several rows (see the operator).
+    """
+    return indexing.inverted_index(term_frequencies_ascii(spark, tables_dir), max_postings)
 
 
 def index_text_export(spark: SparkSession, tables_dir: str, output: str | None = None,
-                      report: str | None = None) -> DataFrame:
+                      report: str | None = None, max_postings: int | None = None) -> DataFrame:
     """The letter-tokenized table as posting text the console client loads: ``term, line``.
 
     With ``output``, lines are written sorted by term and the documents left out for white space
-    in their names are written to ``report`` (default ``<output>_left_out``).
+    in their names are written to ``report`` (default ``<output>_left_out``). ``max_postings``
+    lets a common term's postings span several lines, which the loader sums back.
     """
-    lines, left_out = indexing.index_lines(_letters_tf(spark, tables_dir))
+    lines, left_out = indexing.index_lines(_letters_tf(spark, tables_dir), max_postings)
     if output is not None:
         index_text.write_index_text(lines, output)
         left_out.write.mode("errorifexists").csv(report or output.rstrip("/") + "_left_out")
@@ -142,8 +148,13 @@ def document_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyword_lookup(spark: SparkSession, tables_dir: str, term: str = DEFAULT_INDEX_TERM) -> DataFrame:
-    """One term's postings from the stored index, highest count first."""
-    return search.keyword_lookup(index_load(spark, tables_dir), term)
+    """One term's postings from the stored index, highest count first.
+
+    Only lines starting with ``term<TAB>`` can hold the term; that prefix test reaches the
+    Parquet scan, so row groups of a term-sorted index are skipped.
+    """
+    lines = read_table(spark, tables_dir, "posting_lines").where(F.col("line").startswith(term + "\t"))
+    return search.keyword_lookup(index_text.load_index_text(lines), term)
 
 
 def ranked_search(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
@@ -199,8 +210,7 @@ def term_shares_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tokenizer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, token and term counts under both tokenizers and the terms they share."""
-    return search.tokenizer_comparison(term_frequencies_ascii(spark, tables_dir),
-                                       _letters_tf(spark, tables_dir), _doc_names(spark, tables_dir))
+    return search.tokenizer_comparison(_docs(spark, tables_dir), _doc_names(spark, tables_dir))
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,7 +274,7 @@ def query_log_replay(spark: SparkSession, tables_dir: str, output: str | None =
     """
     log = _log(spark, tables_dir)
     ascii_tf = term_frequencies_ascii(spark, tables_dir)
-    letters = _letters_tf(spark, tables_dir)
+    letters = fix_rows(_letters_tf(spark, tables_dir))
     stored = index_load(spark, tables_dir)
 
     def shape(df: DataFrame, command: str, **cols) -> DataFrame:

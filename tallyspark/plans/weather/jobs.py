@@ -140,10 +140,15 @@ def approx_station_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_temperature_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and population variance of real readings per station, from mergeable moments.
 
-    Identical raw rows count once: they are collapsed first (with partial aggregation, so copies
-    inside one task never cross the network).
+    Identical raw rows count once. They are recognized by source file, arrival time and an MD5
+    digest of the record, so the de-duplicating shuffle carries a few dozen bytes per reading
+    instead of whole records; copies inside one task collapse before the shuffle.
     """
-    raw = _raw(spark, tables_dir).select("record", "source_file", "ingested_at").dropDuplicates()
-    obs = src.parse_weather(raw, keep=()).where(F.col("temp") != 9999)
-    m = stat_ops.variance_from_moments(stat_ops.moments(obs, "temp", by=["station"]))
+    raw = _raw(spark, tables_dir)
+    obs = src.parse_weather(raw, keep=("source_file", "ingested_at", "record")).where(
+        F.col("temp") != 9999)
+    once = obs.select("station", "temp", "source_file", "ingested_at",
+                      F.unhex(F.md5("record")).alias("digest")).dropDuplicates(
+        ["source_file", "ingested_at", "digest"])
+    m = stat_ops.variance_from_moments(stat_ops.moments(once, "temp", by=["station"]))
     return m.select("station", "n", (F.col("sum_x") / F.col("n")).alias("mean"), "variance")

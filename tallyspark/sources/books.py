@@ -11,26 +11,59 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.text import base_name
+from tallyspark.functions.text import base_name, text_pieces
 
 DOCS_SCHEMA = "doc string, text string"
 
 
+# Documents are cut into pieces of about this many characters before tokenizing.
+PIECE_CHARS = 65536
+# Up to this many distinct paths, the latest-version list is broadcast to the scan.
+VERSIONS_BROADCAST_PATHS = 2_000_000
+
+
 def latest_book_files(book_files: DataFrame) -> DataFrame:
-    """One row per path with the content of its latest ``fetched_at`` (ties: greatest content).
+    """One row per path with the content of its latest ``fetched_at``.
 
-    Files fetched twice or re-fetched keep only their newest text. The aggregate runs partially
-    before the shuffle, so repeated copies inside a partition never cross the network.
+    Among rows of one path fetched at the same time, the one with the greatest MD5 digest of its
+    content wins (any fixed rule would do; this one needs no comparison of whole texts).
     """
-    latest = F.max(F.struct("fetched_at", "content")).alias("v")
-    return book_files.groupBy("path").agg(latest).select(
-        "path", F.col("v.fetched_at").alias("fetched_at"), F.col("v.content").alias("content"))
+    latest = latest_versions(book_files)
+    rows = book_files.select("path", "fetched_at", F.md5("content").alias("version"), "content")
+    return rows.join(latest, ["path", "fetched_at", "version"], "left_semi").dropDuplicates(
+        ["path", "fetched_at", "version"]).select("path", "fetched_at", "content")
+
 
+def latest_versions(book_files: DataFrame) -> DataFrame:
+    """``path, fetched_at, version``: each path's latest fetch, ``version`` the content's MD5.
 
-def corpus_docs(book_files: DataFrame) -> DataFrame:
-    """``doc, text`` rows from a fetched-file table: latest content per path, named by base name."""
-    return latest_book_files(book_files).select(
-        base_name("path").alias("doc"), F.col("content").alias("text"))
+    One small row per path; broadcast when the number of paths is at most
+    ``VERSIONS_BROADCAST_PATHS`` (counted on the path column alone), joined by a shuffle beyond.
+    """
+    versions = book_files.select("path", "fetched_at", F.md5("content").alias("version"))
+    latest = versions.groupBy("path").agg(F.max(F.struct("fetched_at", "version")).alias("v")).select(
+        "path", F.col("v.fetched_at").alias("fetched_at"), F.col("v.version").alias("version"))
+    if book_files.select("path").distinct().count() <= VERSIONS_BROADCAST_PATHS:
+        return F.broadcast(latest)
+    return latest
+
+
+def corpus_docs(book_files: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
+    """``doc, piece, text``: the latest content of every path, named by base name, in pieces.
+
+    Each file's text is cut into pieces of about ``piece_chars`` characters (always before a
+    space, see :func:`text_pieces`) while it is scanned; only pieces of the latest version are
+    kept, and copies of a file fetched twice collapse piece by piece. The de-duplicating shuffle
+    is keyed by piece, so one very large document is tokenized by many tasks, and no row ever
+    carries more than a piece.
+    """
+    latest = latest_versions(book_files)
+    rows = book_files.select("path", "fetched_at", F.md5("content").alias("version"), "content")
+    kept = rows.join(latest, ["path", "fetched_at", "version"], "left_semi")
+    pieces = kept.select("path", "fetched_at", "version",
+                         F.posexplode(text_pieces("content", piece_chars)).alias("piece", "text"))
+    once = pieces.dropDuplicates(["path", "fetched_at", "version", "piece"])
+    return once.select(base_name("path").alias("doc"), "piece", "text")
 
 
 def _file_system(root: str):

@@ -34,3 +34,18 @@ def test_weather_scan_reads_only_the_record(spark, data_root):
     plan = _plan(weather_jobs.daily_max(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<record:string>" in plan
     assert plan.count("Exchange") == 1
+
+
+def test_stored_lookup_prefix_reaches_scan(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from tallyspark.sources.index_text import load_index_text
+
+    lines = spark.read.parquet(f"{data_root}/sf0.001/posting_lines.parquet")
+    plan = _plan(load_index_text(lines.where(F.col("line").startswith("cat\t"))))
+    assert "StringStartsWith(line,cat\t)" in plan
+
+
+def test_tokenizer_comparison_tokenizes_each_text_once(spark, data_root):
+    plan = _plan(text_jobs.tokenizer_comparison(spark, f"{data_root}/sf0.001"))
+    assert plan.count("Generate posexplode") == 1 and plan.count("Generate explode") == 1

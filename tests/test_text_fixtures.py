@@ -1,9 +1,18 @@
 """Tokenizers, index text and the search operators on a three-file corpus."""
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyspark.functions.text import ascii_term, ascii_tokens, letter_term, letter_terms, letter_tokens
+from tallyspark.functions.text import (
+    ascii_term,
+    ascii_tokens,
+    letter_term,
+    letter_terms,
+    letter_tokens,
+    text_pieces,
+)
 from tallyspark.operators import indexing, search
 from tallyspark.sources import index_text
 
@@ -177,3 +186,42 @@ def test_union_and_catalog(spark, tfs):
         (0, "B"), (1, "_z"), (2, "a.txt"), (3, "b.txt")]
     assert [r.doc for r in indexing.resolve_ordinal(cat, 2).collect()] == ["a.txt"]
     assert indexing.resolve_ordinal(cat, 9).count() == 0
+
+
+@pytest.mark.parametrize("max_postings", [1, 2])
+def test_split_posting_lists_round_trip(spark, tfs, tmp_path, max_postings):
+    lines, _ = indexing.index_lines(tfs["ascii"], max_postings=max_postings)
+    cat = [r.line for r in lines.where("term = 'cat'").orderBy("chunk").collect()]
+    if max_postings == 1:
+        assert cat == ["cat\tb.txt 2 ", "cat\ta.txt 1 ", "cat\tc.txt 1 "]
+    else:
+        assert cat == ["cat\tb.txt 2 a.txt 1 ", "cat\tc.txt 1 "]
+    target = str(tmp_path / f"split-{max_postings}")
+    index_text.write_index_text(lines, target)
+    back = index_text.read_index_text(spark, target)
+    assert sorted(back.collect()) == sorted(tfs["ascii"].collect())
+
+
+texts = st.text(alphabet=st.sampled_from(list("ab Zéß  \t\n\r\x0b.9") + ["\U0001d400"]),
+                max_size=40)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(batch=st.lists(texts, min_size=1, max_size=6), size=st.integers(1, 6))
+def test_pieces_tokenize_like_whole_text(spark, batch, size):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(batch)], "i int, t string")
+    pieces = df.select("i", F.posexplode(text_pieces("t", size)).alias("piece", "p"))
+    joined = pieces.groupBy("i").agg(F.array_join(F.sort_array(F.collect_list(F.struct("piece", "p")))
+                                                  .getField("p"), "").alias("back"))
+    for r in joined.collect():
+        assert r.back == batch[r.i].rstrip(" ")
+    per_piece = pieces.select("i", "piece",
+                              letter_terms("p", F.col("piece") > 0).alias("l"),
+                              F.transform(ascii_tokens("p"), lambda x: ascii_term(x)).alias("a")).collect()
+    whole = {r.i: r for r in df.select(
+        "i", letter_terms("t").alias("l"),
+        F.transform(ascii_tokens("t"), lambda x: ascii_term(x)).alias("a")).collect()}
+    for i in range(len(batch)):
+        rows = sorted((r for r in per_piece if r.i == i), key=lambda r: r.piece)
+        assert [x for r in rows for x in r.l] == whole[i].l
+        assert [x for r in rows for x in r.a] == whole[i].a
