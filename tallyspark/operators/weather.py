@@ -26,9 +26,28 @@ def daily_max(obs: DataFrame, drop_missing: bool = False) -> DataFrame:
         F.max("temp").alias("temp"))
 
 
+# A reading packed into one long that orders like (obs_time, temp) for 4-digit times.
+_TIME_SHIFT = 1 << 32
+_TEMP_BIAS = 1 << 31
+
+
 def daily_last(obs: DataFrame, drop_missing: bool = False) -> DataFrame:
-    """``station, obs_date, temp``: reading with the greatest obs_time; ties to the higher one."""
-    return _readings(obs, drop_missing).groupBy("station", "obs_date").agg(
+    """``station, obs_date, temp``: reading with the greatest obs_time; ties to the higher one.
+
+    Times are compared as strings. For the usual ``HHmm`` digits, time and reading are packed
+    into one long whose maximum is the answer, so the large aggregate stays hash-based with
+    partial aggregation; readings with any other time take an exact string comparison, and a
+    last small step per day compares the two.
+    """
+    r = _readings(obs, drop_missing)
+    digits = F.coalesce(F.col("obs_time").rlike("^[0-9]{4}$"), F.lit(False))
+    packed = F.col("obs_time").cast("long") * _TIME_SHIFT + (F.col("temp").cast("long") + _TEMP_BIAS)
+    fast = r.where(digits).groupBy("station", "obs_date").agg(F.max(packed).alias("k")).select(
+        "station", "obs_date",
+        F.lpad(F.floor(F.col("k") / _TIME_SHIFT).cast("string"), 4, "0").alias("obs_time"),
+        (F.pmod(F.col("k"), F.lit(_TIME_SHIFT)) - _TEMP_BIAS).cast("int").alias("temp"))
+    other = r.where(~digits).select("station", "obs_date", "obs_time", "temp")
+    return fast.unionByName(other).groupBy("station", "obs_date").agg(
         F.max_by("temp", F.struct("obs_time", "temp")).alias("temp"))
 
 

@@ -148,7 +148,6 @@ def station_temperature_variance(spark: SparkSession, tables_dir: str) -> DataFr
     obs = src.parse_weather(raw, keep=("source_file", "ingested_at", "record")).where(
         F.col("temp") != 9999)
     once = obs.select("station", "temp", "source_file", "ingested_at",
-                      F.unhex(F.md5("record")).alias("digest")).dropDuplicates(
-        ["source_file", "ingested_at", "digest"])
+                      F.unhex(F.md5("record")).alias("digest")).distinct()
     m = stat_ops.variance_from_moments(stat_ops.moments(once, "temp", by=["station"]))
     return m.select("station", "n", (F.col("sum_x") / F.col("n")).alias("mean"), "variance")

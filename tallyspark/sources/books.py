@@ -62,7 +62,7 @@ def corpus_docs(book_files: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFr
     kept = rows.join(latest, ["path", "fetched_at", "version"], "left_semi")
     pieces = kept.select("path", "fetched_at", "version",
                          F.posexplode(text_pieces("content", piece_chars)).alias("piece", "text"))
-    once = pieces.dropDuplicates(["path", "fetched_at", "version", "piece"])
+    once = pieces.distinct()
     return once.select(base_name("path").alias("doc"), "piece", "text")
 
 

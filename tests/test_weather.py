@@ -123,3 +123,12 @@ def test_station_quantiles_are_readings(spark):
     assert got["s2"] == (1, 5, 5)
     n, p50, p90 = got["s1"]
     assert n == 100 and abs(p50 - 50) <= 1 and abs(p90 - 90) <= 1
+
+
+def test_daily_last_orders_times_as_strings(spark):
+    rows = [("s", "20200101", "0600", 5), ("s", "20200101", "2359", -3), ("s", "20200101", "2359", 7),
+            ("s", "20200102", "0900", 1), ("s", "20200102", "09:0", -9), ("s", "20200102", "09:0", -20),
+            ("s", "20200103", "ab", 4), ("s", "20200103", "0100", 8)]
+    obs = spark.createDataFrame(rows, "station string, obs_date string, obs_time string, temp int")
+    got = {r.obs_date: r.temp for r in ops.daily_last(obs).collect()}
+    assert got == {"20200101": 7, "20200102": -9, "20200103": 4}
