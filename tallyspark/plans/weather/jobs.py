@@ -59,15 +59,19 @@ def daily_last(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_pipeline(spark: SparkSession, tables_dir: str, daily: str = "max", rollup: str = "sum",
                      drop_missing: bool = False, station_chars: int = 10,
-                     output: str | None = None, daily_output: str | None = None) -> DataFrame:
+                     output: str | None = None, daily_output: str | None = None,
+                     strict: bool = False, raw: DataFrame | None = None) -> DataFrame:
     """Raw lines to calendar-day values, as one plan.
 
     ``daily`` is 'max' (highest reading) or 'last' (latest reading); ``rollup`` is 'sum' or
-    'mean' (truncated toward zero). With ``daily_output`` stage one is written as
-    ``station+date<TAB>temp`` text; with ``output`` the result is written as ``key<TAB>value``
-    text sorted by key. Both refuse an existing folder.
+    'mean' (truncated toward zero). Invalid lines are set aside, or fail the job when ``strict``.
+    With ``daily_output`` stage one is written as ``station+date<TAB>temp`` text; with
+    ``output`` the result is written as ``key<TAB>value`` text sorted by key. Both refuse an
+    existing folder. ``raw`` replaces the stored table, e.g. lines read by
+    :func:`tallyspark.sources.weather.read_weather_files` from delivered text files.
     """
-    obs = _obs(spark, tables_dir)
+    lines = raw if raw is not None else _raw(spark, tables_dir)
+    obs = src.read_weather_records(lines, strict=strict, keep=())
     day = ops.daily_max(obs, drop_missing) if daily == "max" else ops.daily_last(obs, drop_missing)
     if daily_output is not None:
         stage = ops.daily_stage_lines(day)

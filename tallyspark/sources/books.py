@@ -77,7 +77,7 @@ def list_files(root: str) -> list[str]:
     """Every regular file below ``root``, as paths inside its file system, sorted.
 
     Hidden names are kept: a book file may well start with '_' or '.', which Spark's own file
-    sources skip.
+    sources skip. Runs where it is called; :func:`read_corpus_lines` lists in parallel instead.
     """
     from pyarrow import fs
 
@@ -86,6 +86,28 @@ def list_files(root: str) -> list[str]:
     return sorted(i.path for i in infos if i.type == fs.FileType.File)
 
 
+def _list_below(root: str):
+    """The per-task lister for ``mapInPandas``: every file below each given folder."""
+
+    def walk(batches):
+        import posixpath as pp
+
+        import pandas
+        from pyarrow import fs as pafs
+
+        uri = root if "://" in root else "file://" + pp.abspath(root)
+        filesystem, _ = pafs.FileSystem.from_uri(uri)
+        for pdf in batches:
+            found = []
+            for folder in pdf["path"]:
+                infos = filesystem.get_file_info(pafs.FileSelector(folder, recursive=True))
+                found.extend(i.path for i in infos if i.type == pafs.FileType.File)
+            if found:
+                yield pandas.DataFrame({"path": found})
+
+    return walk
+
+
 def _read_files(root: str, by_line: bool):
     """The per-task reader for ``mapInPandas``; self-contained, so executors need only pyarrow."""
 
@@ -124,9 +146,19 @@ def _read_files(root: str, by_line: bool):
 
 
 def _paths_frame(spark: SparkSession, root: str) -> DataFrame:
-    paths = list_files(root)
-    n = max(1, min(len(paths), spark.sparkContext.defaultParallelism * 4))
-    return spark.createDataFrame([(p,) for p in paths], "path string").repartition(n)
+    """Paths of every file below ``root``: the top level is listed here, each folder in a task."""
+    from pyarrow import fs
+
+    filesystem, base = _file_system(root)
+    top = filesystem.get_file_info(fs.FileSelector(base, recursive=False))
+    files = [i.path for i in top if i.type == fs.FileType.File]
+    folders = [i.path for i in top if i.type == fs.FileType.Directory]
+    n = max(1, spark.sparkContext.defaultParallelism)
+    listed = spark.createDataFrame([(p,) for p in folders], "path string")
+    paths = listed.repartition(max(1, min(len(folders), n))).mapInPandas(_list_below(root), "path string")
+    if files:
+        paths = paths.unionByName(spark.createDataFrame([(p,) for p in files], "path string"))
+    return paths.repartition(n * 4)
 
 
 def read_corpus_lines(spark: SparkSession, root: str) -> DataFrame:

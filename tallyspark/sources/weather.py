@@ -54,6 +54,19 @@ def read_weather_records(raw: DataFrame, strict: bool = True,
     return raw.where(guard).select(*weather_fields(body), *keep)
 
 
+def read_weather_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw weather lines from text files: ``record, source_file, ingested_at``.
+
+    Each line of every file below ``path`` is one record; ``source_file`` is the file's base
+    name and ``ingested_at`` its modification time. Large files are split across tasks by Spark's
+    text reader. The result has the shape of a stored raw table and feeds every weather job.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return lines.select(F.col("value").alias("record"), name.alias("source_file"),
+                        F.col("_metadata.file_modification_time").alias("ingested_at"))
+
+
 def write_keyed_text(kv: DataFrame, path: str, key: str = "key", value: str = "value",
                      mode: str = "errorifexists") -> None:
     """Write ``key<TAB>value`` lines sorted by key, no header; refuses an existing folder."""

@@ -132,3 +132,24 @@ def test_daily_last_orders_times_as_strings(spark):
     obs = spark.createDataFrame(rows, "station string, obs_date string, obs_time string, temp int")
     got = {r.obs_date: r.temp for r in ops.daily_last(obs).collect()}
     assert got == {"20200101": 7, "20200102": -9, "20200103": 4}
+
+
+def test_pipeline_from_delivered_files(spark, tmp_path):
+    from tallyspark.plans.weather import jobs
+
+    folder = tmp_path / "delivery"
+    folder.mkdir()
+    (folder / "029070-99999-1901.txt").write_text("\n".join(line(*r) for r in READINGS[:4]) + "\n")
+    (folder / "029500 twin+%20.txt").write_text("\r\n".join(line(*r) for r in READINGS[4:]) + "\r\n")
+    raw = src.read_weather_files(spark, str(folder))
+    assert {r.source_file for r in raw.collect()} == {"029070-99999-1901.txt", "029500 twin+%20.txt"}
+    assert raw.count() == len(READINGS)
+    out = str(tmp_path / "out")
+    result = jobs.weather_pipeline(spark, "unused", raw=raw, output=out)
+    got = {r.key: r.value for r in result.collect()}
+    assert got["0290709999-0101"] == -117
+    assert spark.read.text(out).count() == len(got)
+    (folder / "bad.txt").write_text("too short\n")
+    with pytest.raises(Exception, match="invalid weather record"):
+        jobs.weather_pipeline(spark, "unused", raw=src.read_weather_files(spark, str(folder)),
+                              strict=True).collect()
