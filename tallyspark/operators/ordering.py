@@ -38,9 +38,8 @@ def number_rows(df: DataFrame, order: list[Column], by: list[str] | tuple[str, .
         "_pos", F.col("_mid") - F.shiftleft(F.col("_bucket").cast("long"), 33))
     runs = ranged.groupBy("_bucket", *by).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    if not by:
-        before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    by_bucket = Window.partitionBy(*by).orderBy("_bucket") if by else Window.orderBy("_bucket")
+    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
     offsets = runs.select("_bucket", *[F.col(c).alias("_g_" + c) for c in by], "_first",
                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     if not by or offsets.count() <= OFFSETS_BROADCAST_ROWS:

@@ -8,6 +8,7 @@ skips row groups at the scan; and the query side is broadcast, never the index.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,7 @@ def query_frame(spark: SparkSession, query: str | Sequence[str]) -> DataFrame:
 
 
 def _words(query: str | Sequence[str]) -> list[str]:
-    import re
-
+    """The query's words on the driver, for the scan's ``IN`` filter (same rule as ``query_words``)."""
     if isinstance(query, str):
         return [w for w in re.split(r"[ \t\n\x0b\f\r]+", query) if w]
     return list(query)

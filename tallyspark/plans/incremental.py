@@ -48,14 +48,24 @@ def apply_book_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id
     return True
 
 
+def _shared_snapshot(spark: SparkSession, store: str) -> int | None:
+    """The newest epoch snapshotted in both logs of the book index (a compaction may have stopped
+    between the two)."""
+    both = epoch_log.snapshot_epochs(spark, f"{store}/versions").select("epoch").intersect(
+        epoch_log.snapshot_epochs(spark, f"{store}/postings").select("epoch"))
+    row = both.agg(F.max("epoch").alias("e")).first()
+    return None if row is None else row.e
+
+
 def current_book_index(spark: SparkSession, store: str) -> DataFrame:
     """``term, doc, freq`` of the latest fetch of every indexed path, summed per base name."""
-    versions = epoch_log.read(spark, f"{store}/versions", VERSIONS_SCHEMA)
+    snap = _shared_snapshot(spark, store)
+    versions = epoch_log.read(spark, f"{store}/versions", VERSIONS_SCHEMA, use_snapshot=snap)
     chosen = versions.groupBy("path").agg(
         F.max(F.struct("fetched_at", "version", (-F.col("epoch")).alias("neg"))).alias("v")
     ).select("path", F.col("v.fetched_at").alias("fetched_at"), F.col("v.version").alias("version"),
              (-F.col("v.neg")).alias("epoch"))
-    postings = epoch_log.read(spark, f"{store}/postings", POSTINGS_SCHEMA)
+    postings = epoch_log.read(spark, f"{store}/postings", POSTINGS_SCHEMA, use_snapshot=snap)
     rows = postings.join(chosen, ["path", "fetched_at", "version", "epoch"])
     return rows.groupBy("term", base_name("path").alias("doc")).agg(
         F.sum("freq").cast("bigint").alias("freq"))
@@ -96,3 +106,43 @@ def current_calendar_sums(spark: SparkSession, calendar_store: str) -> DataFrame
     """``key, value``: each calendar-day key's sum as of its latest refresh."""
     return epoch_log.read(spark, calendar_store, CALENDAR_SCHEMA).groupBy("key").agg(
         F.max_by("value", "epoch").cast("bigint").alias("value"))
+
+
+def _last_epoch(spark: SparkSession, root: str) -> int | None:
+    row = epoch_log.committed_epochs(spark, root).agg(F.max("epoch").alias("e")).first()
+    return None if row is None else row.e
+
+
+def compact_daily_store(spark: SparkSession, store: str) -> int | None:
+    """Snapshot the daily store's current maxima; later reads skip the epochs it covers.
+
+    Run it between batches (not while a batch of the same store is being applied). Returns the
+    epoch the snapshot covers, or None for an empty store.
+    """
+    upto = _last_epoch(spark, store)
+    if upto is None:
+        return None
+    current = epoch_log.read(spark, store, DAILY_SCHEMA).where(F.col("epoch") <= upto).groupBy(
+        "station", "obs_date").agg(F.max("temp").alias("temp"))
+    epoch_log.snapshot(current, store, upto)
+    return upto
+
+
+def compact_book_index(spark: SparkSession, store: str) -> int | None:
+    """Snapshot the book index's chosen versions and their postings; see :func:`compact_daily_store`."""
+    versions_root, postings_root = f"{store}/versions", f"{store}/postings"
+    upto = _last_epoch(spark, versions_root)
+    if upto is None:
+        return None
+    snap = _shared_snapshot(spark, store)
+    versions = epoch_log.read(spark, versions_root, VERSIONS_SCHEMA, use_snapshot=snap).where(
+        F.col("epoch") <= upto)
+    chosen = versions.groupBy("path").agg(
+        F.max(F.struct("fetched_at", "version", (-F.col("epoch")).alias("neg"))).alias("v")
+    ).select("path", F.col("v.fetched_at").alias("fetched_at"), F.col("v.version").alias("version"),
+             (-F.col("v.neg")).alias("epoch"))
+    postings = epoch_log.read(spark, postings_root, POSTINGS_SCHEMA, use_snapshot=snap).join(
+        chosen, ["path", "fetched_at", "version", "epoch"], "left_semi")
+    epoch_log.snapshot(postings.drop("epoch"), postings_root, upto)
+    epoch_log.snapshot(chosen.drop("epoch"), versions_root, upto)
+    return upto

@@ -138,3 +138,30 @@ def test_stream_daily_max_counts_late_lines(spark, tmp_path):
     assert days == {("20200101", 50), ("20210101", 30)}
     sums = {r.key: r.value for r in incremental.current_calendar_sums(spark, cal).collect()}
     assert sums == {"0290709999-0101": 80}
+
+
+def test_compaction_keeps_the_same_rows(spark, tmp_path):
+    store = str(tmp_path / "books")
+    batches = [FETCHES[:2], FETCHES[2:4], FETCHES[4:]]
+    incremental.apply_book_batch(spark, store, _fetches(spark, batches[0]), 0)
+    incremental.apply_book_batch(spark, store, _fetches(spark, batches[1]), 1)
+    assert incremental.compact_book_index(spark, store) == 1
+    incremental.apply_book_batch(spark, store, _fetches(spark, batches[2]), 2)
+    incremental.apply_book_batch(spark, store, _fetches(spark, batches[0]), 3)
+    assert sorted(incremental.current_book_index(spark, store).collect()) == _expected(spark)
+    assert incremental.compact_book_index(spark, store) == 3
+    assert sorted(incremental.current_book_index(spark, store).collect()) == _expected(spark)
+
+    daily = str(tmp_path / "daily")
+    schema = "record string, source_file string, ingested_at timestamp"
+
+    def rec(date, temp):
+        return ("0000" + "02907099999" + date + "0600" + "0" * 60 + temp + "1", "f", None)
+
+    incremental.apply_weather_batch(spark, daily, spark.createDataFrame([rec("20200101", "+0010")], schema), 0)
+    assert incremental.compact_daily_store(spark, daily) == 0
+    incremental.apply_weather_batch(spark, daily, spark.createDataFrame([rec("20200101", "+0050")], schema), 1)
+    incremental.apply_weather_batch(spark, daily, spark.createDataFrame([rec("20200102", "-0005")], schema), 2)
+    assert incremental.compact_daily_store(spark, daily) == 2
+    got = {(r.obs_date, r.temp) for r in incremental.current_daily_max(spark, daily).collect()}
+    assert got == {("20200101", 50), ("20200102", -5)}
