@@ -80,6 +80,11 @@ def apply_weather_batch(spark: SparkSession, store: str, batch: DataFrame, batch
     return True
 
 
+def last_applied_batch(spark: SparkSession, store: str) -> int | None:
+    """The highest batch id merged into the daily store, or None when none is."""
+    return _last_epoch(spark, store)
+
+
 def current_daily_max(spark: SparkSession, store: str) -> DataFrame:
     """``station, obs_date, temp``: the highest value of every day over all applied batches."""
     return epoch_log.read(spark, store, DAILY_SCHEMA).groupBy("station", "obs_date").agg(

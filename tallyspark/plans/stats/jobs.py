@@ -16,9 +16,13 @@ def _values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sample_values").dropDuplicates(["value_id"])
 
 
-def moments_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count, sum and sum of squares of each batch's values, as mergeable partial moments."""
-    return stats.moments(_values(spark, tables_dir), "value", by=["batch_id"])
+def moments_by_batch(spark: SparkSession, tables_dir: str,
+                     by: tuple[str, ...] = ("batch_id",)) -> DataFrame:
+    """Count, sum and sum of squares of each batch's values, as mergeable partial moments.
+
+    ``by`` names the grouping columns; an empty tuple gives one global row.
+    """
+    return stats.moments(_values(spark, tables_dir), "value", by=list(by))
 
 
 def _site_partials(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,12 +14,13 @@ from tallyspark.functions.text import base_name
 from tallyspark.operators import indexing, search, search_log, sketches
 from tallyspark.plans import read_table
 from tallyspark.session import fix_rows
-from tallyspark.sources import books, index_text
+from tallyspark.sources import books, epoch_log, index_text
 
 # Demonstration parameters: words of the bundled invented corpus (see README).
 DEFAULT_TERM = "ques"
 DEFAULT_QUERY = "ques klartgor  ques Burspai zzzzqq"
 DEFAULT_INDEX_TERM = "withtivast"
+TF_SCHEMA = "term string, doc string, freq bigint"
 
 
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,14 +44,16 @@ def index_build_by_file(spark: SparkSession, tables_dir: str, output: str | None
                         replace: bool = False) -> DataFrame:
     """Letter-tokenized term frequencies of whole book files, stored as a Parquet table.
 
-    With ``output``, the table is written there (refusing an existing one unless ``replace``)
-    and the written table is returned.
+    With ``output``, the table is written there as a new version (an existing table is refused
+    unless ``replace``; replacing keeps older versions and deletes nothing) and the written
+    version is returned. Read it later with ``epoch_log.read_version(spark, output, TF_SCHEMA)``.
     """
     tf = _letters_tf(spark, tables_dir)
     if output is None:
         return tf
-    tf.write.mode("overwrite" if replace else "errorifexists").parquet(output)
-    return spark.read.parquet(output)
+    epoch_log.write_version(tf.select("term", "doc", F.col("freq").cast("bigint").alias("freq")),
+                            output, replace=replace)
+    return epoch_log.read_version(spark, output, TF_SCHEMA)
 
 
 def term_frequencies_letters_no_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,15 +128,22 @@ def stored_index_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   F.max("freq").cast("bigint").alias("max_freq"))
 
 
-def index_union(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored index plus the book corpus's ASCII counts, as one term-frequency table."""
+def index_union(spark: SparkSession, tables_dir: str, disjoint: bool = False) -> DataFrame:
+    """The stored index plus the book corpus's ASCII counts, as one term-frequency table.
+
+    ``disjoint=True`` skips re-aggregating; use it only when no (term, doc) is in both.
+    """
     return indexing.union_indexes(index_load(spark, tables_dir),
-                                  term_frequencies_ascii(spark, tables_dir))
+                                  term_frequencies_ascii(spark, tables_dir), disjoint=disjoint)
 
 
-def document_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct documents numbered from 0 in ascending binary order of name."""
-    return indexing.document_catalog(_doc_names(spark, tables_dir))
+def document_catalog(spark: SparkSession, tables_dir: str, ordinal: int | None = None) -> DataFrame:
+    """Distinct documents numbered from 0 in ascending binary order of name.
+
+    With ``ordinal``, only that entry (no row when the ordinal is unknown).
+    """
+    catalog = indexing.document_catalog(_doc_names(spark, tables_dir))
+    return catalog if ordinal is None else catalog.where(F.col("ordinal") == ordinal)
 
 
 def document_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:

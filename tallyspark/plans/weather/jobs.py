@@ -16,6 +16,10 @@ from tallyspark.plans import read_table
 from tallyspark.sources import weather as src
 
 
+# Stage-one ids: 11 station characters and an 8-character date.
+STAGE_ID_LENGTH = 19
+
+
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "weather_raw")
 
@@ -119,13 +123,14 @@ def weather_daily_stage(spark: SparkSession, tables_dir: str, output: str | None
 
 def daily_stage_text_reload(spark: SparkSession, stage_dir: str) -> DataFrame:
     """Stored stage-one text read back as ``station, obs_date, temp``; bad lines fail the job."""
-    return ops.daily_from_stage_lines(src.read_keyed_text(spark, stage_dir))
+    return ops.daily_from_stage_lines(src.read_keyed_text(spark, stage_dir, key_length=STAGE_ID_LENGTH))
 
 
 def calendar_rollup_from_daily_text(spark: SparkSession, stage_dir: str,
                                     output: str | None = None) -> DataFrame:
     """The second job alone: stage-one text summed per prefix and calendar day."""
-    result = ops.calendar_day_sum(ops.calendar_key_from_stage(src.read_keyed_text(spark, stage_dir)))
+    stage = src.read_keyed_text(spark, stage_dir, key_length=STAGE_ID_LENGTH)
+    result = ops.calendar_day_sum(ops.calendar_key_from_stage(stage))
     if output is not None:
         src.write_keyed_text(result, output)
     return result

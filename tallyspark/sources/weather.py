@@ -75,20 +75,23 @@ def write_keyed_text(kv: DataFrame, path: str, key: str = "key", value: str = "v
        .orderBy("_k").select("line").write.mode(mode).text(path))
 
 
-def read_keyed_text(spark: SparkSession, path: str) -> DataFrame:
+def read_keyed_text(spark: SparkSession, path: str, key_length: int | None = None) -> DataFrame:
     """``key string, value long`` from every part file of a key/value text folder.
 
-    A line without a tab, or whose value is not a whole number, fails the job.
+    A line without a tab, whose value is not a whole number, or - with ``key_length`` - whose
+    key has another length, fails the job.
     """
     lines = spark.read.text(path)
-    return parse_keyed_lines(lines)
+    return parse_keyed_lines(lines, key_length=key_length)
 
 
-def parse_keyed_lines(lines: DataFrame, column: str = "value") -> DataFrame:
+def parse_keyed_lines(lines: DataFrame, column: str = "value", key_length: int | None = None) -> DataFrame:
     """Split ``key<TAB>integer`` text rows; a malformed line fails the job when evaluated."""
     text = F.col(column)
     ok = ((F.size(F.split(text, "\t", -1)) == 2)
           & F.substring_index(text, "\t", -1).rlike("^[+-]?[0-9]{1,18}$"))
+    if key_length is not None:
+        ok = ok & (F.length(F.substring_index(text, "\t", 1)) == key_length)
     guard = F.when(ok, F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit("malformed key/value line: "), F.coalesce(text, F.lit("<null>")))))
     return lines.where(guard).select(

@@ -165,3 +165,37 @@ def test_compaction_keeps_the_same_rows(spark, tmp_path):
     assert incremental.compact_daily_store(spark, daily) == 2
     got = {(r.obs_date, r.temp) for r in incremental.current_daily_max(spark, daily).collect()}
     assert got == {("20200101", 50), ("20200102", -5)}
+
+
+def test_versioned_table_refuses_then_replaces(spark, data_root, tmp_path):
+    out = str(tmp_path / "tf")
+    first = text_jobs.index_build_by_file(spark, f"{data_root}/sf0.001", output=out)
+    n = first.count()
+    with pytest.raises(FileExistsError):
+        text_jobs.index_build_by_file(spark, f"{data_root}/sf0.001", output=out)
+    again = text_jobs.index_build_by_file(spark, f"{data_root}/sf0.001", output=out, replace=True)
+    assert again.count() == n
+    assert epoch_log.committed_epochs(spark, out).count() == 2
+
+
+def test_catalog_ordinal_and_global_moments(spark, data_root):
+    from tallyspark.plans.stats import jobs as stats_jobs
+
+    tables = f"{data_root}/sf0.001"
+    catalog = {r.ordinal: r.doc for r in text_jobs.document_catalog(spark, tables).collect()}
+    assert sorted(catalog) == list(range(len(catalog)))
+    assert [r.doc for r in text_jobs.document_catalog(spark, tables, ordinal=1).collect()] == [catalog[1]]
+    assert text_jobs.document_catalog(spark, tables, ordinal=len(catalog)).count() == 0
+    per_batch = stats_jobs.moments_by_batch(spark, tables).collect()
+    overall = stats_jobs.moments_by_batch(spark, tables, by=()).collect()
+    assert len(overall) == 1 and overall[0].n == sum(r.n for r in per_batch)
+
+
+def test_stage_text_rejects_wrong_id_length(spark, tmp_path):
+    from tallyspark.plans.weather import jobs as weather_jobs
+
+    folder = tmp_path / "stage"
+    folder.mkdir()
+    (folder / "part-0").write_text("0290709999920200101\t12\n029070999992020010\t5\n")
+    with pytest.raises(Exception, match="malformed"):
+        weather_jobs.daily_stage_text_reload(spark, str(folder)).collect()
