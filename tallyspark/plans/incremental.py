@@ -23,9 +23,10 @@ from tallyspark.sources.weather import parse_weather
 
 VERSIONS_SCHEMA = "path string, fetched_at timestamp, version string"
 POSTINGS_SCHEMA = "path string, fetched_at timestamp, version string, term string, freq long"
-DAILY_SCHEMA = "station string, obs_date string, temp int, mmdd string"
-# The daily store is laid out by calendar day, so a refresh reads only the days it touches.
-DAILY_LAYOUT = ("mmdd",)
+DAILY_SCHEMA = "station string, obs_date string, temp int, month string"
+# The daily store is laid out by calendar month (12 folders a batch, not 366 small ones), so a
+# calendar-day refresh reads only the months its batch touched.
+DAILY_LAYOUT = ("month",)
 CALENDAR_SCHEMA = "key string, value long"
 
 
@@ -78,7 +79,7 @@ def apply_weather_batch(spark: SparkSession, store: str, batch: DataFrame, batch
     if epoch_log.is_committed(spark, store, batch_id):
         return False
     daily = weather_ops.daily_max(parse_weather(batch, keep=()))
-    epoch_log.append(daily.withColumn("mmdd", F.substring("obs_date", 5, 4)), store, batch_id, DAILY_LAYOUT)
+    epoch_log.append(daily.withColumn("month", F.substring("obs_date", 5, 2)), store, batch_id, DAILY_LAYOUT)
     return True
 
 
@@ -87,14 +88,14 @@ def last_applied_batch(spark: SparkSession, store: str) -> int | None:
     return _last_epoch(spark, store)
 
 
-def current_daily_max(spark: SparkSession, store: str, days: list[str] | None = None) -> DataFrame:
+def current_daily_max(spark: SparkSession, store: str, months: list[str] | None = None) -> DataFrame:
     """``station, obs_date, temp``: the highest value of every day over all applied batches.
 
-    ``days`` limits the read to those calendar days (``MMDD``); other folders are not read.
+    ``months`` limits the read to those calendar months (``MM``); other folders are not read.
     """
     rows = epoch_log.read(spark, store, DAILY_SCHEMA)
-    if days is not None:
-        rows = rows.where(F.col("mmdd").isin(days))
+    if months is not None:
+        rows = rows.where(F.col("month").isin(months))
     return rows.groupBy("station", "obs_date").agg(F.max("temp").alias("temp"))
 
 
@@ -108,9 +109,9 @@ def refresh_calendar_sums(spark: SparkSession, daily_store: str, calendar_store:
     if epoch_log.is_committed(spark, calendar_store, batch_id):
         return False
     keys = weather_ops.calendar_day_key(changed, station_chars).select("key").distinct()
-    # At most 366 calendar days: a bounded list, used to prune the store's day folders.
-    days = [r.d for r in changed.select(F.substring("obs_date", 5, 4).alias("d")).distinct().collect()]
-    daily = current_daily_max(spark, daily_store, days)
+    # At most 12 calendar months: a bounded list, used to prune the store's month folders.
+    months = [r.m for r in changed.select(F.substring("obs_date", 5, 2).alias("m")).distinct().collect()]
+    daily = current_daily_max(spark, daily_store, months)
     sums = weather_ops.calendar_day_sum(weather_ops.calendar_day_key(daily, station_chars))
     epoch_log.append(sums.join(keys, "key", "left_semi"), calendar_store, batch_id)
     return True
@@ -137,7 +138,7 @@ def compact_daily_store(spark: SparkSession, store: str) -> int | None:
     if upto is None:
         return None
     current = epoch_log.read(spark, store, DAILY_SCHEMA).where(F.col("epoch") <= upto).groupBy(
-        "station", "obs_date", "mmdd").agg(F.max("temp").alias("temp"))
+        "station", "obs_date", "month").agg(F.max("temp").alias("temp"))
     epoch_log.snapshot(current, store, upto, DAILY_LAYOUT)
     return upto
 
