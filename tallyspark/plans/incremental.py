@@ -18,7 +18,7 @@ from tallyspark.functions.text import base_name
 from tallyspark.operators import indexing
 from tallyspark.operators import weather as weather_ops
 from tallyspark.sources import epoch_log
-from tallyspark.sources.books import latest_book_files
+from tallyspark.sources.books import latest_pieces, latest_versions
 from tallyspark.sources.weather import parse_weather
 
 VERSIONS_SCHEMA = "path string, fetched_at timestamp, version string"
@@ -39,12 +39,12 @@ def apply_book_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id
     versions_root, postings_root = f"{store}/versions", f"{store}/postings"
     if epoch_log.is_committed(spark, versions_root, batch_id):
         return False
-    latest = latest_book_files(batch).select(
-        "path", "fetched_at", F.md5("content").alias("version"), "content")
     version = ("path", "fetched_at", "version")
-    tokens = indexing.tokenize_ascii(latest.withColumnRenamed("content", "text"), by=version)
+    pieces = latest_pieces(batch)
+    tokens = indexing.tokenize_ascii(pieces, by=version)
     postings = indexing.term_frequencies(tokens, by=version).select(
         *version, "term", F.col("freq").cast("long").alias("freq"))
+    latest = latest_versions(batch)
     if not epoch_log.is_committed(spark, postings_root, batch_id):
         epoch_log.append(postings, postings_root, batch_id)
     epoch_log.append(latest.select(*version), versions_root, batch_id)

@@ -48,8 +48,8 @@ def latest_versions(book_files: DataFrame) -> DataFrame:
     return latest
 
 
-def corpus_docs(book_files: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
-    """``doc, piece, text``: the latest content of every path, named by base name, in pieces.
+def latest_pieces(book_files: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
+    """``path, fetched_at, version, piece, text``: the latest version of every path, in pieces.
 
     Each file's text is cut into pieces of about ``piece_chars`` characters (always before a
     space, see :func:`text_pieces`) while it is scanned; only pieces of the latest version are
@@ -62,8 +62,12 @@ def corpus_docs(book_files: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFr
     kept = rows.join(latest, ["path", "fetched_at", "version"], "left_semi")
     pieces = kept.select("path", "fetched_at", "version",
                          F.posexplode(text_pieces("content", piece_chars)).alias("piece", "text"))
-    once = pieces.distinct()
-    return once.select(base_name("path").alias("doc"), "piece", "text")
+    return pieces.distinct()
+
+
+def corpus_docs(book_files: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
+    """``doc, piece, text``: the latest content of every path, named by base name, in pieces."""
+    return latest_pieces(book_files, piece_chars).select(base_name("path").alias("doc"), "piece", "text")
 
 
 def _file_system(root: str):
