@@ -40,8 +40,21 @@ def base_name(path: Column | str) -> Column:
 
 
 def ascii_tokens(text: Column | str) -> Column:
-    """Raw ASCII-indexer tokens of ``text`` as an array; null text gives null (no tokens)."""
-    return F.filter(F.split(_col(text), ASCII_TOKEN_SEPARATORS, -1), lambda t: t != "")
+    """Raw ASCII-indexer tokens of ``text`` as an array; null text gives null (no tokens).
+
+    Splitting on runs of separators leaves empty strings only where the text starts or ends
+    with a separator, and a token is never empty, so removing empty strings is exact.
+    """
+    return F.array_remove(F.split(_col(text), ASCII_TOKEN_SEPARATORS, -1), "")
+
+
+def ascii_lower_tokens(text: Column | str) -> Column:
+    """Tokens of the lower-cased ``text``: the same tokens as :func:`ascii_tokens`, lower-cased.
+
+    Lower-casing never creates or removes a separator, and the characters it can turn into
+    ``a-z`` do not depend on their neighbours, so one pass per text replaces one per token.
+    """
+    return ascii_tokens(F.lower(_col(text)))
 
 
 def ascii_term(token: Column | str) -> Column:
@@ -78,14 +91,27 @@ def letter_terms(text: Column | str, continued: Column | None = None) -> Column:
     """
     t = _col(text)
     if continued is not None:
-        pieces = F.split(F.regexp_replace(F.lower(t), LETTER_TEXT_DROP, ""), " ", -1)
-        return F.when(continued, F.slice(pieces, 2, F.size(pieces))).otherwise(pieces)
+        return drop_joint(letter_piece_split(t), continued)
     trimmed = F.rtrim(t)
     cleaned = F.regexp_replace(F.lower(trimmed), LETTER_TEXT_DROP, "")
     return F.when((t != "") & (trimmed == ""), F.array().cast("array<string>")).otherwise(
         F.split(cleaned, " ", -1))
 
 
+def letter_piece_split(text: Column | str) -> Column:
+    """A piece's text lower-cased, non-letters removed, split at every space (no trimming)."""
+    return F.split(F.regexp_replace(F.lower(_col(text)), LETTER_TEXT_DROP, ""), " ", -1)
+
+
+def drop_joint(split: Column | str, continued: Column) -> Column:
+    """Drop the leading empty string a continued piece's split starts with.
+
+    Pass ``split`` as a column already computed (not an expression): it is used three times.
+    """
+    arr = _col(split)
+    return F.when(continued, F.slice(arr, 2, F.size(arr))).otherwise(arr)
+
+
 def text_pieces(text: Column | str, max_chars: int) -> Column:
     """``text`` cut into pieces of at most about ``max_chars`` characters, always before a space.
 
@@ -105,7 +131,7 @@ def text_pieces(text: Column | str, max_chars: int) -> Column:
 
 def query_words(text: Column | str) -> Column:
     """Words of a typed query: split on runs of white space, empty words dropped, case kept."""
-    return F.filter(F.split(_col(text), QUERY_WHITE + "+", -1), lambda w: w != "")
+    return F.array_remove(F.split(_col(text), QUERY_WHITE + "+", -1), "")
 
 
 def strip_white(text: Column | str) -> Column:

@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.text import ascii_term, ascii_tokens, letter_terms
+from tallyspark.functions.text import (
+    ASCII_TERM_DROP,
+    ascii_lower_tokens,
+    drop_joint,
+    letter_piece_split,
+    letter_terms,
+)
 from tallyspark.operators.ordering import number_rows
 from tallyspark.sources.index_text import posting_text, unwritable_docs
 
@@ -22,8 +28,8 @@ def tokenize_ascii(docs: DataFrame, keep_empty: bool = True, by: tuple[str, ...]
 
     ``by`` names the columns that identify a document and are carried to every token.
     """
-    tokens = docs.select(*by, F.explode(ascii_tokens("text")).alias("tok"))
-    out = tokens.select(*by, ascii_term("tok").alias("term"))
+    tokens = docs.select(*by, F.explode(ascii_lower_tokens("text")).alias("tok"))
+    out = tokens.select(*by, F.regexp_replace("tok", ASCII_TERM_DROP, "").alias("term"))
     return out if keep_empty else out.where(F.col("term") != "")
 
 
@@ -33,8 +39,11 @@ def tokenize_letters(docs: DataFrame, keep_empty: bool = True, by: tuple[str, ..
     Give it whole files, not lines: the tokenizer fuses words across line breaks. Files cut into
     pieces by ``text_pieces`` (a ``piece`` column numbering them from 0) are read as wholes.
     """
-    continued = (F.col("piece") > 0) if "piece" in docs.columns else None
-    out = docs.select(*by, F.explode(letter_terms("text", continued)).alias("term"))
+    if "piece" in docs.columns:
+        staged = docs.select(*by, "piece", letter_piece_split("text").alias("_split"))
+        out = staged.select(*by, F.explode(drop_joint("_split", F.col("piece") > 0)).alias("term"))
+    else:
+        out = docs.select(*by, F.explode(letter_terms("text")).alias("term"))
     return out if keep_empty else out.where(F.col("term") != "")
 
 

@@ -14,7 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.text import ascii_term, ascii_tokens, letter_terms, query_words
+from tallyspark.functions.text import (
+    ASCII_TERM_DROP,
+    ascii_lower_tokens,
+    drop_joint,
+    letter_piece_split,
+    letter_terms,
+    query_words,
+)
 from tallyspark.operators.ordering import number_rows
 
 
@@ -137,14 +144,24 @@ def tokenizer_comparison(docs: DataFrame, doc_names: DataFrame) -> DataFrame:
     """Per document, token and term counts under both tokenizers and the terms they share.
 
     ``docs(doc, text)`` are whole documents, or pieces with a ``piece`` column; ``doc_names`` lists every document (so one without
-    tokens still gets a row of zeros). Each text is read once: one generator emits its ASCII and
-    its letter terms, tagged, and one aggregate per (doc, term) counts both.
+    tokens still gets a row of zeros). Each text is read once: one generator emits its ASCII
+    tokens followed by its letter terms, the position telling them apart, and one aggregate per
+    (doc, term) counts both.
     """
-    tagged = F.concat(
-        F.transform(ascii_tokens("text"), lambda t: F.struct(F.lit(1).alias("k"), ascii_term(t).alias("term"))),
-        F.transform(letter_terms("text", (F.col("piece") > 0) if "piece" in docs.columns else None),
-                    lambda t: F.struct(F.lit(2).alias("k"), t.alias("term"))))
-    terms = docs.select("doc", F.explode(tagged).alias("t")).select("doc", "t.k", "t.term")
+    # Lists and their sizes are built before the generator: anything computed in the same select
+    # as a generator is evaluated once per generated row.
+    if "piece" in docs.columns:
+        staged = docs.select("doc", ascii_lower_tokens("text").alias("a"),
+                             letter_piece_split("text").alias("_split"), (F.col("piece") > 0).alias("_more"))
+        lists = staged.select("doc", "a", drop_joint("_split", F.col("_more")).alias("l"))
+    else:
+        lists = docs.select("doc", ascii_lower_tokens("text").alias("a"), letter_terms("text").alias("l"))
+    lists = lists.withColumn("na", F.size("a"))
+    both = lists.select("doc", "na", F.posexplode(F.concat("a", "l")).alias("pos", "tok"))
+    is_ascii = F.col("pos") < F.col("na")
+    terms = both.select("doc", F.when(is_ascii, 1).otherwise(2).alias("k"),
+                        F.when(is_ascii, F.regexp_replace("tok", ASCII_TERM_DROP, "")).otherwise(
+                            F.col("tok")).alias("term"))
     per_term = terms.groupBy("doc", "term").agg(
         F.count_if(F.col("k") == 1).alias("fa"), F.count_if(F.col("k") == 2).alias("fb"))
     per_doc = per_term.groupBy("doc").agg(

@@ -48,4 +48,14 @@ def test_stored_lookup_prefix_reaches_scan(spark, data_root):
 
 def test_tokenizer_comparison_tokenizes_each_text_once(spark, data_root):
     plan = _plan(text_jobs.tokenizer_comparison(spark, f"{data_root}/sf0.001"))
-    assert plan.count("Generate posexplode") == 1 and plan.count("Generate explode") == 1
+    assert plan.count("Generate ") == 2
+
+
+def test_no_text_work_after_generators(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    for df in (text_jobs.tokenizer_comparison(spark, tables), text_jobs.term_frequencies_ascii(spark, tables),
+               text_jobs.index_build_by_file(spark, tables), text_jobs.search_log_ranked_results(spark, tables)):
+        lines = _plan(df).splitlines()
+        for above, line in zip(lines, lines[1:]):
+            if "Generate" in line and "Project" in above:
+                assert "split(" not in above and "regexp_extract_all" not in above, above
