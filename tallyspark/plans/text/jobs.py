@@ -238,8 +238,15 @@ def search_log_missing_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_log_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every logged single-word lookup answered against the stored index."""
-    return search_log.lookups(_log(spark, tables_dir), index_load(spark, tables_dir))
+    """Every logged single-word lookup answered against the stored index.
+
+    Only the posting lines of looked-up words are parsed: the raw lines are cut down by a
+    semi-join with the log's words first.
+    """
+    log = _log(spark, tables_dir)
+    lines = search_log.lines_for_words(read_table(spark, tables_dir, "posting_lines"),
+                                       search_log.lookup_words(log))
+    return search_log.lookups(log, index_text.load_index_text(lines))
 
 
 def search_log_term_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
