@@ -292,7 +292,8 @@ def query_log_replay(spark: SparkSession, tables_dir: str, output: str | None =
     log = _log(spark, tables_dir)
     ascii_tf = term_frequencies_ascii(spark, tables_dir)
     letters = fix_rows(_letters_tf(spark, tables_dir))
-    stored = index_load(spark, tables_dir)
+    stored = index_text.load_index_text(search_log.lines_for_words(
+        read_table(spark, tables_dir, "posting_lines"), search_log.lookup_words(log)))
 
     def shape(df: DataFrame, command: str, **cols) -> DataFrame:
         exprs = {"doc": "string", "term": "string", "value": "bigint", "total": "bigint",
