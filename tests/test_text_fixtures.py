@@ -225,3 +225,9 @@ def test_pieces_tokenize_like_whole_text(spark, batch, size):
         rows = sorted((r for r in per_piece if r.i == i), key=lambda r: r.piece)
         assert [x for r in rows for x in r.l] == whole[i].l
         assert [x for r in rows for x in r.a] == whole[i].a
+
+
+def test_null_text_gives_no_tokens(spark):
+    docs = spark.createDataFrame([("n.txt", None), ("a.txt", "cat")], "doc string, text string")
+    for tokenize in (indexing.tokenize_ascii, indexing.tokenize_letters):
+        assert [(r.doc, r.term) for r in tokenize(docs).collect()] == [("a.txt", "cat")]

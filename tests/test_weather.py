@@ -153,3 +153,9 @@ def test_pipeline_from_delivered_files(spark, tmp_path):
     with pytest.raises(Exception, match="invalid weather record"):
         jobs.weather_pipeline(spark, "unused", raw=src.read_weather_files(spark, str(folder)),
                               strict=True).collect()
+
+
+def test_full_station_keys_keep_twins_apart(raw):
+    day = ops.daily_max(src.read_weather_records(raw))
+    got = {r.key: r.value for r in ops.calendar_day_sum(ops.calendar_day_key(day, 11)).collect()}
+    assert got["02950099998-0229"] == 22 and got["02950099999-0229"] == 33
