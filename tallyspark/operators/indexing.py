@@ -66,7 +66,7 @@ def inverted_index(tf: DataFrame, max_postings: int | None = None) -> DataFrame:
     if max_postings is not None:
         ranked = number_rows(tf.select("term", "doc", "freq"),
                              [F.col("freq").desc(), F.col("doc").asc()], by=["term"], name="_r")
-        rows = ranked.withColumn("chunk", F.expr(f"(_r - 1) div {int(max_postings)}"))
+        rows = ranked.withColumn("chunk", F.expr(f"(_r - 1) div {int(max_postings)}").cast("int"))
         keys = ["term", "chunk"]
     grouped = rows.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct((-F.col("freq")).alias("k"), "doc"))).alias("s"),

@@ -88,6 +88,16 @@ def inverted_index(spark: SparkSession, tables_dir: str, max_postings: int | Non
     return indexing.inverted_index(term_frequencies_ascii(spark, tables_dir), max_postings)
 
 
+def inverted_index_chunked(spark: SparkSession, tables_dir: str, max_postings: int = 10_000) -> DataFrame:
+    """Each ASCII term's postings in rows of at most ``max_postings``, every posting kept.
+
+    Rows are ``term, chunk, postings, n_docs, total``; chunk 0 holds the highest counts, and
+    within and across chunks postings run by count descending, then document. A term found in
+    every document stays within bounded rows however large the corpus grows.
+    """
+    return indexing.inverted_index(term_frequencies_ascii(spark, tables_dir), max_postings)
+
+
 def index_text_export(spark: SparkSession, tables_dir: str, output: str | None = None,
                       report: str | None = None, max_postings: int | None = None) -> DataFrame:
     """The letter-tokenized table as posting text the console client loads: ``term, line``.
