@@ -93,6 +93,15 @@ def weather_rollup(spark: SparkSession, tables_dir: str, output: str | None = No
     return weather_pipeline(spark, tables_dir, output=output, daily_output=daily_output)
 
 
+def weather_rollup_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The roll-up straight from delivered fixed-width text files below ``folder``.
+
+    Lines are read by Spark's text reader (large files split across tasks), parsed, reduced to
+    daily maxima and summed per 10-character prefix and calendar day; bad lines are set aside.
+    """
+    return weather_pipeline(spark, "", raw=src.read_weather_files(spark, folder), output=output)
+
+
 def weather_rollup_mean(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Daily maxima averaged across years per prefix and calendar day, truncated toward zero."""
     return weather_pipeline(spark, tables_dir, rollup="mean", output=output)
