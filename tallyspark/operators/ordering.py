@@ -27,11 +27,14 @@ OFFSETS_BROADCAST_ROWS = 200_000
 
 def number_rows(df: DataFrame, order: list[Column], by: list[str] | tuple[str, ...] = (),
                 name: str = "rank", start: int = 1, partitions: int | None = None) -> DataFrame:
-    """``df`` with ``name`` (int) numbering rows from ``start`` within each ``by`` group."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """``df`` with ``name`` (int) numbering rows from ``start`` within each ``by`` group.
+
+    Without ``partitions`` the range shuffle uses the session's partition count and adaptive
+    execution may merge neighbouring ranges of a small result; merged ranges stay in order, so
+    the numbering is unchanged.
+    """
     keys = [F.col(c).asc() for c in by] + list(order)
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = (df.repartitionByRange(*([partitions] if partitions else []), *keys).sortWithinPartitions(*keys)
               .withColumn("_bucket", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = fix_rows(ranged).withColumn(
