@@ -28,6 +28,8 @@ DAILY_SCHEMA = "station string, obs_date string, temp int, month string"
 # calendar-day refresh reads only the months its batch touched.
 DAILY_LAYOUT = ("month",)
 CALENDAR_SCHEMA = "key string, value long"
+# Touched calendar keys up to this many are broadcast when cutting the daily store down.
+KEYS_BROADCAST_ROWS = 1_000_000
 
 
 def apply_book_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -> bool:
@@ -103,17 +105,22 @@ def refresh_calendar_sums(spark: SparkSession, daily_store: str, calendar_store:
                           changed: DataFrame, batch_id: int, station_chars: int = 10) -> bool:
     """Recompute the calendar-day sums touched by ``changed`` daily rows from the daily store.
 
-    Only keys whose days changed are recomputed; each refresh is an epoch of the calendar
-    store, and a key's current value is the one of its latest epoch.
+    Only keys whose days changed are recomputed: the store is read for the touched months only,
+    and its rows are cut to the touched keys before the daily maximum is taken. Each refresh is
+    an epoch of the calendar store, and a key's current value is the one of its latest epoch.
     """
     if epoch_log.is_committed(spark, calendar_store, batch_id):
         return False
     keys = weather_ops.calendar_day_key(changed, station_chars).select("key").distinct()
     # At most 12 calendar months: a bounded list, used to prune the store's month folders.
     months = [r.m for r in changed.select(F.substring("obs_date", 5, 2).alias("m")).distinct().collect()]
-    daily = current_daily_max(spark, daily_store, months)
+    rows = epoch_log.read(spark, daily_store, DAILY_SCHEMA).where(F.col("month").isin(months))
+    key = F.concat(F.substring("station", 1, station_chars), F.lit("-"), F.substring("obs_date", 5, 4))
+    touched = rows.withColumn("key", key).join(F.broadcast(keys) if keys.count() <= KEYS_BROADCAST_ROWS else keys,
+                                               "key", "left_semi")
+    daily = touched.groupBy("station", "obs_date").agg(F.max("temp").alias("temp"))
     sums = weather_ops.calendar_day_sum(weather_ops.calendar_day_key(daily, station_chars))
-    epoch_log.append(sums.join(keys, "key", "left_semi"), calendar_store, batch_id)
+    epoch_log.append(sums, calendar_store, batch_id)
     return True
 
 
