@@ -168,3 +168,14 @@ def compact_book_index(spark: SparkSession, store: str) -> int | None:
     epoch_log.snapshot(postings.drop("epoch"), postings_root, upto)
     epoch_log.snapshot(chosen.drop("epoch"), versions_root, upto)
     return upto
+
+
+def compact_calendar_store(spark: SparkSession, calendar_store: str) -> int | None:
+    """Snapshot each calendar key's latest sum; see :func:`compact_daily_store`."""
+    upto = _last_epoch(spark, calendar_store)
+    if upto is None:
+        return None
+    current = epoch_log.read(spark, calendar_store, CALENDAR_SCHEMA).where(F.col("epoch") <= upto).groupBy(
+        "key").agg(F.max_by("value", "epoch").cast("bigint").alias("value"))
+    epoch_log.snapshot(current, calendar_store, upto)
+    return upto
