@@ -112,9 +112,9 @@ def test_stream_running_variance(spark, tmp_path):
     big = [(i, 1, t0 + timedelta(minutes=i), 10**9 + 1 + i % 3) for i in range(30)]
     small = [(100 + i, 2, t0 + timedelta(minutes=i), i) for i in range(10)]
     _append(spark, big[:15] + small[:5], schema, source)
-    streams.running_moments_stream(spark, source, store, checkpoint=ck, once=True)
+    streams.running_moments_stream(spark, source, store, checkpoint=ck, once=True, compact_every=1)
     _append(spark, big[15:] + small[5:] + [big[20], (999, 2, t0, None)], schema, source)
-    streams.running_moments_stream(spark, source, store, checkpoint=ck, once=True)
+    streams.running_moments_stream(spark, source, store, checkpoint=ck, once=True, compact_every=1)
     got = {r.batch_id: r for r in streams.read_running_variance(spark, store).collect()}
     assert got[1].n == 30 and abs(got[1].variance - 2 / 3) < 1e-12
     assert got[2].n == 10 and abs(got[2].variance - 8.25) < 1e-12
@@ -131,9 +131,11 @@ def test_stream_daily_max_counts_late_lines(spark, tmp_path):
 
     _append(spark, [(rec("20200101", "+0010"), "f", datetime(2020, 1, 1)),
                     (rec("20210101", "+0030"), "f", datetime(2021, 1, 1))], schema, source)
-    streams.daily_max_stream(spark, source, daily, calendar_store=cal, checkpoint=ck, once=True)
+    streams.daily_max_stream(spark, source, daily, calendar_store=cal, checkpoint=ck, once=True,
+                             compact_every=1)
     _append(spark, [(rec("20200101", "+0050"), "f", datetime(2021, 2, 1))], schema, source)
-    streams.daily_max_stream(spark, source, daily, calendar_store=cal, checkpoint=ck, once=True)
+    streams.daily_max_stream(spark, source, daily, calendar_store=cal, checkpoint=ck, once=True,
+                             compact_every=1)
     days = {(r.obs_date, r.temp) for r in incremental.current_daily_max(spark, daily).collect()}
     assert days == {("20200101", 50), ("20210101", 30)}
     sums = {r.key: r.value for r in incremental.current_calendar_sums(spark, cal).collect()}
