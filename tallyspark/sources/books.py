@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.text import base_name, text_pieces
 
-DOCS_SCHEMA = "doc string, text string"
-
-
 # Documents are cut into pieces of about this many characters before tokenizing.
 PIECE_CHARS = 65536
 # Up to this many distinct paths, the latest-version list is broadcast to the scan.
@@ -30,8 +27,8 @@ def latest_book_files(book_files: DataFrame) -> DataFrame:
     """
     latest = latest_versions(book_files)
     rows = book_files.select("path", "fetched_at", F.md5("content").alias("version"), "content")
-    return rows.join(latest, ["path", "fetched_at", "version"], "left_semi").dropDuplicates(
-        ["path", "fetched_at", "version"]).select("path", "fetched_at", "content")
+    kept = rows.join(latest, ["path", "fetched_at", "version"], "left_semi")
+    return kept.select("path", "fetched_at", "content").distinct()
 
 
 def latest_versions(book_files: DataFrame) -> DataFrame:
