@@ -6,9 +6,12 @@ and files; jobs reduce them to compact columns where a table of results is easie
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyspark.llm import mixing
+from tallyspark.llm import bpe, mixing, simhash
 from tallyspark.plans import read_table
 
 
@@ -16,3 +19,20 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources takes from each document; the sources weigh 5, 2, 1 in turn."""
     mix = mixing.mix_sources(read_table(spark, tables_dir, "documents"))
     return mix.selectExpr("id AS doc_id", "size", "source", "source_size", "target", "size * copies AS taken")
+
+
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of each document: 3-word shingles, two bits at most."""
+    groups = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+    return groups.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"),
+                         "component_id")
+
+
+def byte_bpe_round_trip(spark: SparkSession, tables_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Token count and digests of each document's BPE ids and of the bytes they decode to.
+
+    ``rank_file`` defaults to the multilingual ranks in the folder that TOKENIZER_DIR names.
+    """
+    ranks = bpe.read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    docs = read_table(spark, tables_dir, "documents")
+    return docs.select("doc_id", bpe.round_trip_digests(docs["text"], ranks).alias("r")).select("doc_id", "r.*")
