@@ -113,17 +113,18 @@ def drop_joint(split: Column | str, continued: Column) -> Column:
 
 
 def text_pieces(text: Column | str, max_chars: int) -> Column:
-    """``text`` cut into pieces of at most about ``max_chars`` characters, always before a space.
+    """``text`` cut into pieces of about ``max_chars`` characters, always before a space.
 
     Trailing spaces are dropped first (no tokenizer counts them). Every piece after the first
     starts with a space, and the pieces joined give the trimmed text back, so both tokenizers
-    read the pieces exactly as they read the whole text (see :func:`letter_terms`). A piece only
-    exceeds ``max_chars`` when a run of that many characters holds no space. Empty text is one
+    read the pieces exactly as they read the whole text (see :func:`letter_terms`). A piece has
+    ``max_chars`` characters and whatever follows them up to the next space. Empty text is one
     empty piece; text of spaces only has none.
     """
     t = _col(text)
     trimmed = F.rtrim(t)
-    pattern = f"(?s).{{1,{int(max_chars)}}}(?= )|.[^ ]*"
+    # The possessive quantifier keeps no way back, so the matcher never recurses over a long text.
+    pattern = f"(?s).{{1,{int(max_chars)}}}+[^ ]*+"
     return (F.when(t == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))
             .otherwise(F.regexp_extract_all(trimmed, F.lit(pattern), 0)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.text import (
     ASCII_TERM_DROP,
+    QUERY_WHITE,
     ascii_lower_tokens,
     drop_joint,
     letter_piece_split,
@@ -65,7 +66,7 @@ def inverted_index(tf: DataFrame, max_postings: int | None = None) -> DataFrame:
     rows, keys = tf, ["term"]
     if max_postings is not None:
         ranked = number_rows(tf.select("term", "doc", "freq"),
-                             [F.col("freq").desc(), F.col("doc").asc()], by=["term"], name="_r")
+                             [F.col("freq").desc(), F.col("doc").asc()], by=["term"], name="_r", dtype="long")
         rows = ranked.withColumn("chunk", F.expr(f"(_r - 1) div {int(max_postings)}").cast("int"))
         keys = ["term", "chunk"]
     grouped = rows.groupBy(*keys).agg(
@@ -85,7 +86,7 @@ def index_lines(tf: DataFrame, max_postings: int | None = None) -> tuple[DataFra
     (``chunk`` column), which a loader sums back together.
     """
     bad = unwritable_docs(tf)
-    kept = tf.join(bad, "doc", "left_anti")
+    kept = tf.where(~F.coalesce(F.col("doc").rlike(QUERY_WHITE), F.lit(False)))
     idx = inverted_index(kept, max_postings)
     keys = ["term"] if max_postings is None else ["term", "chunk"]
     text = posting_text(F.col("postings"))
@@ -110,8 +111,8 @@ def union_indexes(*tfs: DataFrame, disjoint: bool = False) -> DataFrame:
 def document_catalog(doc_names: DataFrame) -> DataFrame:
     """``ordinal, doc``: distinct documents numbered from 0 in ascending binary order of doc."""
     docs = doc_names.select("doc").distinct()
-    return number_rows(docs, [F.col("doc").asc()], name="ordinal", start=0).select(
-        F.col("ordinal").cast("bigint").alias("ordinal"), "doc")
+    return number_rows(docs, [F.col("doc").asc()], name="ordinal", start=0, dtype="long").select(
+        "ordinal", "doc")
 
 
 def resolve_ordinal(catalog: DataFrame, ordinal: int) -> DataFrame:

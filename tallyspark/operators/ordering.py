@@ -26,8 +26,9 @@ OFFSETS_BROADCAST_ROWS = 200_000
 
 
 def number_rows(df: DataFrame, order: list[Column], by: list[str] | tuple[str, ...] = (),
-                name: str = "rank", start: int = 1, partitions: int | None = None) -> DataFrame:
-    """``df`` with ``name`` (int) numbering rows from ``start`` within each ``by`` group.
+                name: str = "rank", start: int = 1, partitions: int | None = None,
+                dtype: str = "int") -> DataFrame:
+    """``df`` with ``name`` (a ``dtype``; pass long for groups beyond 2^31 rows) numbering rows from ``start`` within each ``by`` group.
 
     Without ``partitions`` the range shuffle uses the session's partition count and adaptive
     execution may merge neighbouring ranges of a small result; merged ranges stay in order, so
@@ -50,5 +51,5 @@ def number_rows(df: DataFrame, order: list[Column], by: list[str] | tuple[str, .
     cond = [ranged["_bucket"] == offsets["_bucket"]] + [
         ranged[c].eqNullSafe(offsets["_g_" + c]) for c in by]
     numbered = ranged.join(offsets, cond).select(
-        ranged["*"], (F.col("_off") + F.col("_pos") - F.col("_first") + start).cast("int").alias(name))
+        ranged["*"], (F.col("_off") + F.col("_pos") - F.col("_first") + start).cast(dtype).alias(name))
     return numbered.drop("_bucket", "_mid", "_pos")

@@ -1,9 +1,9 @@
 """Mergeable moments and population variance.
 
 Moments ``(n, sum_x, sum_xx)`` are a commutative monoid: partial moments of any split of the
-data, merged in any order, give the moments of the whole. To keep that exact, sums are taken in
-``decimal(38, 6)`` (integer inputs: ``decimal(38, 0)``) and only turned into doubles at the end,
-so no summation order can change a result. The textbook variance ``sum_xx/n - (sum_x/n)^2``
+data, merged in any order, give the moments of the whole. Integer inputs are summed exactly as
+``decimal(38, 0)``. Of other numbers the first six decimal places are summed exactly and the rest,
+however small, as doubles beside them. The textbook variance ``sum_xx/n - (sum_x/n)^2``
 cancels badly when the mean is large; :func:`population_variance` is the stable method.
 """
 
@@ -19,38 +19,38 @@ MOMENT_COLUMNS = ["n", "sum_x", "sum_xx"]
 _EXACT = "decimal(38,6)"
 
 
-def _exact(df: DataFrame, column: str) -> Column:
-    dtype = df.schema[column].dataType
-    if isinstance(dtype, (ByteType, ShortType, IntegerType, LongType)):
-        return F.col(column).cast("decimal(38,0)")
-    return F.col(column).cast("double").cast(_EXACT)
+def _total(x: Column) -> Column:
+    """Sum of doubles; infinities and NaN pass through to the result."""
+    coarse = F.coalesce(x.try_cast(_EXACT), F.lit(0).cast(_EXACT))
+    return F.sum(F.when(x.isNotNull(), coarse)).cast("double") + F.sum(x - coarse.cast("double"))
+
+
+def _sums(df: DataFrame, column: str) -> tuple[Column, Column, Column]:
+    """Count, sum and sum of squares of a column as aggregates; the sums are null without values."""
+    if isinstance(df.schema[column].dataType, (ByteType, ShortType, IntegerType, LongType)):
+        x = F.col(column).cast("decimal(38,0)")
+        return F.count(x), F.sum(x).cast("double"), F.sum(x * x).cast("double")
+    x = F.col(column).cast("double")
+    return F.count(x), _total(x), _total(x * x)
 
 
 def moments(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """``*by, n, sum_x, sum_xx`` of ``column`` (nulls skipped); with no ``by``, one global row."""
-    x = _exact(df, column)
-    agg = df.groupBy(*by).agg(
-        F.count(x).alias("n"),
-        F.coalesce(F.sum(x), F.lit(0)).alias("sx"),
-        F.coalesce(F.sum(x * x), F.lit(0)).alias("sxx"))
-    return agg.select(*by, F.col("n").cast("bigint").alias("n"),
-                      F.col("sx").cast("double").alias("sum_x"),
-                      F.col("sxx").cast("double").alias("sum_xx"))
+    n, sum_x, sum_xx = _sums(df, column)
+    return df.groupBy(*by).agg(n.cast("bigint").alias("n"),
+                               F.coalesce(sum_x, F.lit(0.0)).alias("sum_x"),
+                               F.coalesce(sum_xx, F.lit(0.0)).alias("sum_xx"))
 
 
 def merge_moments(*parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Field-by-field sums of partial moments, per ``by`` group; exact, so order never matters."""
+    """Field-by-field sums of partial moments, per ``by`` group."""
     cols = [*by, *MOMENT_COLUMNS]
     combined = parts[0].select(*cols)
     for p in parts[1:]:
         combined = combined.unionByName(p.select(*cols))
-    agg = combined.groupBy(*by).agg(
-        F.sum("n").alias("n"),
-        F.sum(F.col("sum_x").cast(_EXACT)).alias("sx"),
-        F.sum(F.col("sum_xx").cast(_EXACT)).alias("sxx"))
-    return agg.select(*by, F.col("n").cast("bigint").alias("n"),
-                      F.col("sx").cast("double").alias("sum_x"),
-                      F.col("sxx").cast("double").alias("sum_xx"))
+    return combined.groupBy(*by).agg(F.sum("n").cast("bigint").alias("n"),
+                                     _total(F.col("sum_x").cast("double")).alias("sum_x"),
+                                     _total(F.col("sum_xx").cast("double")).alias("sum_xx"))
 
 
 def moment_variance(n: Column, sum_x: Column, sum_xx: Column) -> Column:
@@ -74,11 +74,9 @@ def population_variance(df: DataFrame, column: str, by: Sequence[str] = ()) -> D
 
 def variance_comparison(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """``*by, n, moment_variance, builtin_variance``: both methods from one aggregate."""
-    x = _exact(df, column)
+    n, sum_x, sum_xx = _sums(df, column)
     agg = df.groupBy(*by).agg(
-        F.count(x).cast("bigint").alias("n"),
-        F.sum(x).cast("double").alias("sx"),
-        F.sum(x * x).cast("double").alias("sxx"),
+        n.cast("bigint").alias("n"), sum_x.alias("sx"), sum_xx.alias("sxx"),
         F.var_pop(F.col(column).cast("double")).alias("builtin_variance"))
     return agg.select(*by, "n", moment_variance(F.col("n"), F.col("sx"), F.col("sxx")).alias(
         "moment_variance"), "builtin_variance")

@@ -142,8 +142,8 @@ def compact_daily_store(spark: SparkSession, store: str) -> int | None:
     epoch the snapshot covers, or None for an empty store.
     """
     upto = _last_epoch(spark, store)
-    if upto is None:
-        return None
+    if upto is None or epoch_log.covered_epochs(spark, store, upto) is not None:
+        return upto
     current = epoch_log.read(spark, store, DAILY_SCHEMA).where(F.col("epoch") <= upto).groupBy(
         "station", "obs_date", "month").agg(F.max("temp").alias("temp"))
     epoch_log.snapshot(current, store, upto, DAILY_LAYOUT)
@@ -154,27 +154,33 @@ def compact_book_index(spark: SparkSession, store: str) -> int | None:
     """Snapshot the book index's chosen versions and their postings; see :func:`compact_daily_store`."""
     versions_root, postings_root = f"{store}/versions", f"{store}/postings"
     upto = _last_epoch(spark, versions_root)
-    if upto is None:
-        return None
+    if upto is None or epoch_log.covered_epochs(spark, versions_root, upto) is not None:
+        return upto
+    # Both logs must cover the same epochs, also when an earlier call stopped between the two.
+    covers = epoch_log.covered_epochs(spark, postings_root, upto)
+    half_done = covers is not None
+    if covers is None:
+        covers = epoch_log.committed_epochs(spark, versions_root).select("epoch")
     snap = _shared_snapshot(spark, store)
-    versions = epoch_log.read(spark, versions_root, VERSIONS_SCHEMA, use_snapshot=snap).where(
-        F.col("epoch") <= upto)
+    versions = epoch_log.read(spark, versions_root, VERSIONS_SCHEMA, use_snapshot=snap).join(
+        covers, "epoch", "left_semi")
     chosen = versions.groupBy("path").agg(
         F.max(F.struct("fetched_at", "version", (-F.col("epoch")).alias("neg"))).alias("v")
     ).select("path", F.col("v.fetched_at").alias("fetched_at"), F.col("v.version").alias("version"),
              (-F.col("v.neg")).alias("epoch"))
     postings = epoch_log.read(spark, postings_root, POSTINGS_SCHEMA, use_snapshot=snap).join(
         chosen, ["path", "fetched_at", "version", "epoch"], "left_semi")
-    epoch_log.snapshot(postings.drop("epoch"), postings_root, upto)
-    epoch_log.snapshot(chosen.drop("epoch"), versions_root, upto)
+    if not half_done:
+        epoch_log.snapshot(postings.drop("epoch"), postings_root, upto, covers=covers)
+    epoch_log.snapshot(chosen.drop("epoch"), versions_root, upto, covers=covers)
     return upto
 
 
 def compact_calendar_store(spark: SparkSession, calendar_store: str) -> int | None:
     """Snapshot each calendar key's latest sum; see :func:`compact_daily_store`."""
     upto = _last_epoch(spark, calendar_store)
-    if upto is None:
-        return None
+    if upto is None or epoch_log.covered_epochs(spark, calendar_store, upto) is not None:
+        return upto
     current = epoch_log.read(spark, calendar_store, CALENDAR_SCHEMA).where(F.col("epoch") <= upto).groupBy(
         "key").agg(F.max_by("value", "epoch").cast("bigint").alias("value"))
     epoch_log.snapshot(current, calendar_store, upto)

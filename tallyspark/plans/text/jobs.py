@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.text import base_name
 from tallyspark.operators import indexing, search, search_log, sketches
 from tallyspark.plans import read_table
-from tallyspark.session import fix_rows
+from tallyspark.session import fix_rows, fresh_folder
 from tallyspark.sources import books, epoch_log, index_text
 
 # Demonstration parameters: words of the bundled invented corpus (see README).
@@ -331,3 +331,27 @@ def query_log_replay(spark: SparkSession, tables_dir: str, output: str | None =
         search.index_dump(letters).select("line").write.mode("errorifexists").text(f"{output}/dump_lines")
         return spark.read.parquet(f"{output}/answers").select(*REPLAY_COLUMNS)
     return answers
+
+
+def store_ascii_index(spark: SparkSession, tables_dir: str, output: str, replace: bool = False) -> DataFrame:
+    """The ASCII term-frequency table, stored sorted by term and read back.
+
+    Row groups hold neighbouring terms, so a search for a few words reads only their part of the table.
+    """
+    tf = term_frequencies_ascii(spark, tables_dir).select("term", "doc", F.col("freq").cast("bigint").alias("freq"))
+    epoch_log.write_version(tf.repartitionByRange("term", "doc").sortWithinPartitions("term", "doc"), output, replace=replace)
+    return epoch_log.read_version(spark, output, TF_SCHEMA)
+
+
+def index_store_and_answer(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Build the ASCII index once, store it, and answer every logged search and lookup from the store.
+
+    Below ``output`` (by default a new folder in the shared checkpoint folder) lie the ``index`` and the words
+    that it does not hold, ``missing``.
+    """
+    folder = output or fresh_folder(spark, "index")
+    tf = store_ascii_index(spark, tables_dir, f"{folder}/index")
+    log = _log(spark, tables_dir)
+    words = search_log.command_words(log)
+    words.join(tf.select("term").distinct(), "term", "left_anti").write.parquet(f"{folder}/missing")
+    return search_log.answers(log, tf)

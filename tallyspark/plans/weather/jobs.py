@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators import weather as ops
 from tallyspark.operators import stats as stat_ops
 from tallyspark.plans import read_table
+from tallyspark.session import fresh_folder
 from tallyspark.sources import weather as src
 
 
@@ -64,18 +65,22 @@ def daily_last(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weather_pipeline(spark: SparkSession, tables_dir: str, daily: str = "max", rollup: str = "sum",
                      drop_missing: bool = False, station_chars: int = 10,
                      output: str | None = None, daily_output: str | None = None,
-                     strict: bool = False, raw: DataFrame | None = None) -> DataFrame:
+                     strict: bool = False, raw: DataFrame | None = None,
+                     quarantine: str | None = None) -> DataFrame:
     """Raw lines to calendar-day values, as one plan.
 
     ``daily`` is 'max' (highest reading) or 'last' (latest reading); ``rollup`` is 'sum' or
     'mean' (truncated toward zero). Invalid lines are set aside, or fail the job when ``strict``.
     With ``daily_output`` stage one is written as ``station+date<TAB>temp`` text; with
     ``output`` the result is written as ``key<TAB>value`` text sorted by key. Both refuse an
-    existing folder. ``raw`` replaces the stored table, e.g. lines read by
+    existing folder, as does ``quarantine``, which receives the invalid lines with a reason.
+    ``raw`` replaces the stored table, e.g. lines read by
     :func:`tallyspark.sources.weather.read_weather_files` from delivered text files.
     """
     lines = raw if raw is not None else _raw(spark, tables_dir)
     obs = src.read_weather_records(lines, strict=strict, keep=())
+    if quarantine is not None:
+        src.quarantined_weather(lines).write.mode("errorifexists").parquet(quarantine)
     day = ops.daily_max(obs, drop_missing) if daily == "max" else ops.daily_last(obs, drop_missing)
     if daily_output is not None:
         stage = ops.daily_stage_lines(day)
@@ -169,3 +174,29 @@ def station_temperature_variance(spark: SparkSession, tables_dir: str) -> DataFr
                       F.unhex(F.md5("record")).alias("digest")).distinct()
     m = stat_ops.variance_from_moments(stat_ops.moments(once, "temp", by=["station"]))
     return m.select("station", "n", (F.col("sum_x") / F.col("n")).alias("mean"), "variance")
+
+
+def weather_rollup_quarantine(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Run the roll-up and return every line it could not use, with the reason.
+
+    Below ``output`` (by default a new folder in the shared checkpoint folder) lie the ``rollup`` as
+    ``key<TAB>value`` text and the ``quarantine``.
+    """
+    folder = output or fresh_folder(spark, "weather")
+    weather_pipeline(spark, tables_dir, output=f"{folder}/rollup", quarantine=f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine")
+
+
+def station_monthly_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly extremes, mean daily maximum and day coverage of each station, corrections applied.
+
+    Deliveries of one observation share station, date and time; the latest counts, ties to the higher reading.
+    """
+    latest = F.max(F.struct("ingested_at", "temp"))["temp"]
+    obs = (src.parse_weather(_raw(spark, tables_dir)).groupBy("station", "obs_date", "obs_time").agg(latest.alias("temp"))
+           .where(F.col("temp") != ops.MISSING_TEMPERATURE))
+    days = obs.groupBy("station", "obs_date").agg(
+        F.count(F.lit(1)).alias("n"), F.min("temp").alias("low"), F.max("temp").alias("high"))
+    return days.groupBy("station", F.substring("obs_date", 1, 6).alias("month")).agg(
+        F.sum("n").cast("bigint").alias("n_obs"), F.count(F.lit(1)).alias("n_days"), F.min("low").alias("min_temp"),
+        F.max("high").alias("max_temp"), F.avg("high").alias("mean_max"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -54,6 +56,11 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """The path of a new folder for a job's output, below the shared checkpoint folder."""
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def fix_rows(df: DataFrame) -> DataFrame:
     """Materialize ``df`` once so later branches of a plan all see the same rows.
 

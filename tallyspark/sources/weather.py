@@ -89,7 +89,8 @@ def parse_keyed_lines(lines: DataFrame, column: str = "value", key_length: int |
     """Split ``key<TAB>integer`` text rows; a malformed line fails the job when evaluated."""
     text = F.col(column)
     ok = ((F.size(F.split(text, "\t", -1)) == 2)
-          & F.substring_index(text, "\t", -1).rlike("^[+-]?[0-9]{1,18}$"))
+          & F.substring_index(text, "\t", -1).rlike("^[+-]?[0-9]+$")
+          & F.substring_index(text, "\t", -1).try_cast("long").isNotNull())
     if key_length is not None:
         ok = ok & (F.length(F.substring_index(text, "\t", 1)) == key_length)
     guard = F.when(ok, F.lit(True)).otherwise(
