@@ -83,7 +83,7 @@ def reply_paths(messages: DataFrame, best: int | None = 1) -> DataFrame:
     paths = ranked.select(F.col("id").alias("path"), "tree", "rank", "id", F.col("depth").alias("place"))
     for k, step in reversed(list(enumerate(steps))):
         up = paths.join(step, "id").select("path", "tree", "rank", F.col("up").alias("id"), (F.col("place") - 2**k).alias("place"))
-        paths = paths.unionByName(up)
+        paths = paths.unionByName(up).checkpoint()  # both sides read it again: the plan would double each time
     return paths
 
 
