@@ -55,9 +55,11 @@ def _ancestors(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         steps.append(state.select("id", "up").where("up IS NOT NULL"))
         above = state.select(F.col("id").alias("a_id"), F.col("up").alias("a_up"), F.col("total").alias("a_total"),
                              F.col("depth").alias("a_depth"))
-        state = (state.join(above, F.col("up") == F.col("a_id"), "left")
-                 .select("id", F.col("a_up").alias("up"), (F.col("total") + F.coalesce("a_total", F.lit(0.0))).alias("total"),
-                         (F.col("depth") + F.coalesce("a_depth", F.lit(0))).alias("depth")).checkpoint())
+        # Messages that have reached their root are done and join no more.
+        moved = (state.join(above, F.col("up") == F.col("a_id"))
+                 .select("id", F.col("a_up").alias("up"), (F.col("total") + F.col("a_total")).alias("total"),
+                         (F.col("depth") + F.col("a_depth")).alias("depth")))
+        state = state.where("up IS NULL").unionByName(moved).checkpoint()
         left = state.where("up IS NOT NULL").count()
         if left == open_:  # only cycles are left
             break
