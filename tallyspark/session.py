@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,8 +49,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; fails clearly when the session names none."""
+    """The shared checkpoint folder; fails clearly when the session names none.
+
+    Only a session that runs in this process alone (master ``local[...]``) gets a temporary folder instead.
+    """
     folder = checkpoint_dir(spark)
+    if not folder and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-checkpoints-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder on shared storage "
