@@ -111,7 +111,9 @@ def keep_one(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str =
     plain = docs.join(gone, docs[id_col].eqNullSafe(gone["id"]), "left_anti")
     parts = groups.groupBy(F.col("fp").alias("__fp")).agg(F.first("component_id").alias("__low"),
                                                           F.first("component").alias("__group"))
-    again = (docs.join(unsure, docs[id_col].eqNullSafe(unsure["id"]), "left_semi")
-             .withColumn("__fp", fingerprint_column(F.col(text_col), shingle)).join(parts, "__fp")
+    again = docs.join(unsure, docs[id_col].eqNullSafe(unsure["id"]), "left_semi").withColumn(
+        "__fp", fingerprint_column(F.col(text_col), shingle))
+    # A plain equality would have Spark look for null fingerprints, and so compute them, before the semi join.
+    again = (again.join(parts.withColumnRenamed("__fp", "__part"), F.col("__fp").eqNullSafe(F.col("__part")))
              .where(F.col(id_col).eqNullSafe(F.col("__low"))))
     return plain.unionByName(again.dropDuplicates(["__group"]).select(*docs.columns))
