@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from tallyspark.functions.text import base_name, text_pieces
 # Documents are cut into pieces of about this many characters before tokenizing.
 PIECE_CHARS = 65536
 # Up to this many distinct paths, the latest-version list is broadcast to the scan.
-VERSIONS_BROADCAST_PATHS = 2_000_000
+VERSIONS_BROADCAST_PATHS = 500_000
 
 
 def latest_book_files(book_files: DataFrame) -> DataFrame:
@@ -62,9 +63,33 @@ def latest_pieces(book_files: DataFrame, piece_chars: int = PIECE_CHARS) -> Data
     return pieces.distinct()
 
 
+def _placed(book_files: DataFrame) -> DataFrame | None:
+    """``book_files`` with the place of each row in its Parquet ``file``; None if the rows aren't read from such files."""
+    try:
+        return book_files.select("path", "fetched_at", "content", F.col("_metadata.file_path").alias("file"),
+                                 F.col("_metadata.row_index").alias("row")).where("path IS NOT NULL")
+    except AnalysisException:
+        return None
+
+
 def corpus_docs(book_files: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
-    """``doc, piece, text``: the latest content of every path, named by base name, in pieces."""
-    return latest_pieces(book_files, piece_chars).select(base_name("path").alias("doc"), "piece", "text")
+    """``doc, piece, text``: the latest content of every path, named by base name, in pieces.
+
+    Of a table read from Parquet files, the row to keep is chosen by its place in the files, so every text is read
+    once and only places are compared; of rows fetched at the same time the last one stays. Other tables go through
+    :func:`latest_pieces`. Pieces move to other tasks only where the table has fewer splits than there are cores.
+    """
+    placed = _placed(book_files)
+    if placed is None:
+        return latest_pieces(book_files, piece_chars).select(base_name("path").alias("doc"), "piece", "text")
+    latest = (placed.groupBy("path").agg(F.max(F.struct("fetched_at", "file", "row")).alias("v"))
+              .select("v.file", "v.row"))
+    if placed.select("path").distinct().limit(VERSIONS_BROADCAST_PATHS + 1).count() <= VERSIONS_BROADCAST_PATHS:
+        latest = F.broadcast(latest)
+    pieces = placed.join(latest, ["file", "row"], "left_semi").select(
+        base_name("path").alias("doc"), F.posexplode(text_pieces("content", piece_chars)).alias("piece", "text"))
+    cores = book_files.sparkSession.sparkContext.defaultParallelism
+    return pieces.repartition(2 * cores, "doc", "piece") if placed.rdd.getNumPartitions() < cores else pieces
 
 
 def _file_system(root: str):

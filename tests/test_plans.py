@@ -59,3 +59,18 @@ def test_no_text_work_after_generators(spark, data_root):
         for above, line in zip(lines, lines[1:]):
             if "Generate" in line and "Project" in above:
                 assert "split(" not in above and "regexp_extract_all" not in above, above
+
+
+def test_book_text_is_read_once(spark, tmp_path):
+    from tallyspark.sources.books import corpus_docs, latest_pieces
+
+    # Made-up fetches: a repeated row, a later edition, an empty file and a text of several pieces.
+    rows = [("x/a", "old", 1), ("x/a", "new text", 2), ("x/a", "new text", 2), ("y/a", "", 1), ("y/b", "one two " * 50, 3)]
+    made = spark.createDataFrame(rows, "path string, content string, fetched_at int")
+    path = str(tmp_path / "books")
+    made.repartition(3).write.parquet(path)
+    docs = corpus_docs(spark.read.parquet(path), piece_chars=64)
+    scans = [line for line in _plan(docs).splitlines() if "FileScan" in line]
+    assert sum("content:string" in line.split("ReadSchema")[1] for line in scans) == 1
+    expected = latest_pieces(made, piece_chars=64).selectExpr("substr(path, 3) AS doc", "piece", "text")
+    assert sorted(docs.collect()) == sorted(expected.collect())
