@@ -18,6 +18,9 @@ from tallyspark.functions.text import base_name, text_pieces
 PIECE_CHARS = 65536
 # Up to this many distinct paths, the latest-version list is broadcast to the scan.
 VERSIONS_BROADCAST_PATHS = 500_000
+# Characters of text that a task reading files gathers before it hands rows on; a row counts as ROW_CHARS more.
+CHUNK_CHARS = 8_000_000
+ROW_CHARS = 100
 
 
 def latest_book_files(book_files: DataFrame) -> DataFrame:
@@ -134,39 +137,41 @@ def _list_below(root: str):
     return walk
 
 
-def _read_files(root: str, by_line: bool):
-    """The per-task reader for ``mapInPandas``; self-contained, so executors need only pyarrow."""
+def _read_files(root: str, by_line: bool, chunk_chars: int = CHUNK_CHARS):
+    """The per-task reader for ``mapInPandas``; self-contained, so executors need only pyarrow.
+
+    Files are read as streams and rows are handed on once they hold ``chunk_chars`` characters, so a task never keeps
+    more than that and one row, however many files it reads.
+    """
 
     def read(batches):
+        import io
         import posixpath as pp
-        import re as regex
 
         import pandas
         from pyarrow import fs as pafs
 
         uri = root if "://" in root else "file://" + pp.abspath(root)
         filesystem, _ = pafs.FileSystem.from_uri(uri)
-        breaks = regex.compile(r"\r\n|\r|\n")
+
+        def frame(rows):
+            return pandas.DataFrame(rows, columns=["doc", "line_no", "text"])
+
+        rows, held = [], 0
         for pdf in batches:
-            docs, nums, texts = [], [], []
             for path in pdf["path"]:
-                with filesystem.open_input_stream(path) as stream:
-                    text = stream.read().decode("utf-8", errors="replace")
                 name = pp.basename(path)
-                if not by_line:
-                    docs.append(name)
-                    nums.append(0)
-                    texts.append(text)
-                    continue
-                lines = breaks.split(text) if text else []
-                if lines and lines[-1] == "":
-                    lines.pop()
-                docs.extend([name] * len(lines))
-                nums.extend(range(len(lines)))
-                texts.extend(lines)
-            if docs:
-                yield pandas.DataFrame({"doc": docs, "line_no": pandas.Series(nums, dtype="int64"),
-                                        "text": texts})
+                # newline=None ends lines at LF, CR and CRLF; "" leaves the text as it is.
+                with io.TextIOWrapper(filesystem.open_input_stream(path), "utf-8", "replace",
+                                      newline=None if by_line else "") as stream:
+                    for number, text in enumerate(stream if by_line else [stream.read()]):
+                        rows.append((name, number, text.removesuffix("\n") if by_line else text))
+                        held += len(text) + ROW_CHARS
+                        if held >= chunk_chars:
+                            yield frame(rows)
+                            rows, held = [], 0
+        if rows:
+            yield frame(rows)
 
     return read
 

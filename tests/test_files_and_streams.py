@@ -2,6 +2,7 @@
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +35,20 @@ def test_read_corpus_lines_keeps_awkward_names(spark, tmp_path):
     assert whole == {"_hidden start.txt", "sp ace+%20x.txt", "empty.txt"}
 
 
+def test_file_reader_hands_rows_on_in_bounded_chunks(tmp_path):
+    root = str(tmp_path / "books")
+    texts = {f"f{i}.txt": "".join(f"line {i} {n}\n" for n in range(200)) for i in range(5)} | {"g.txt": "\n\na\r\r\nb\u2028c"}
+    for name, text in texts.items():
+        _write(root, name, text)
+    paths = pd.DataFrame({"path": [os.path.join(root, name) for name in texts]})
+    chunks = list(books._read_files(root, by_line=True, chunk_chars=5000)([paths]))
+    assert len(chunks) > 10 and max(c["text"].str.len().sum() for c in chunks) <= 5000
+    rows = pd.concat(chunks)
+    assert len(rows) == 1005 and rows[rows["doc"] == "g.txt"]["text"].tolist() == ["", "", "a", "", "b\u2028c"]
+    whole = pd.concat(books._read_files(root, by_line=False, chunk_chars=5000)([paths]))
+    assert dict(zip(whole["doc"], whole["text"])) == texts
+
+
 def test_index_build_by_line_refuses_existing_output(spark, tmp_path):
     root = str(tmp_path / "books")
     _write(root, "a/x.txt", "The cat\nthe HAT")
