@@ -48,6 +48,14 @@ def ascii_tokens(text: Column | str) -> Column:
     return F.array_remove(F.split(_col(text), ASCII_TOKEN_SEPARATORS, -1), "")
 
 
+def ascii_place_tokens(text: Column | str) -> Column:
+    """ASCII tokens with ``0`` for every run of characters that their terms drop.
+
+    Removing the zeros gives the terms, while a token without letters still keeps its place.
+    """
+    return ascii_tokens(F.regexp_replace(F.lower(_col(text)), "[^a-z \\t\\n\\r\\f]+", "0"))
+
+
 def ascii_lower_tokens(text: Column | str) -> Column:
     """Tokens of the lower-cased ``text``: the same tokens as :func:`ascii_tokens`, lower-cased.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import (
@@ -172,3 +172,17 @@ def tokenizer_comparison(docs: DataFrame, doc_names: DataFrame) -> DataFrame:
     cols = ["ascii_tokens", "letter_tokens", "ascii_terms", "letter_terms", "shared_terms"]
     return names.join(per_doc, "doc", "left").select(
         "doc", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
+
+
+def document_keywords(tf: DataFrame, k: int = 10) -> DataFrame:
+    """``doc, term, freq, n_docs, score, rank``: the ``k`` terms that set each document apart.
+
+    ``score`` is freq * ln(N / n_docs) over the N documents that hold a term; terms in every document score 0 and
+    are left out. Scores that agree to ten digits rank by term. ``tf`` is read three times, so hand in a stored table.
+    """
+    n_docs = tf.groupBy("term").agg(F.count(F.lit(1)).alias("n_docs"))
+    total = tf.agg(F.countDistinct("doc").alias("n")).scalar()
+    score = F.col("freq") * F.ln(total / F.col("n_docs"))
+    scored = tf.join(n_docs, "term").select("doc", "term", "freq", "n_docs", score.alias("score")).where("score > 0")
+    best = Window.partitionBy("doc").orderBy(F.round(F.ln("score"), 10).desc(), "term")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

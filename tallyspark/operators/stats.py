@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
 
@@ -80,3 +80,23 @@ def variance_comparison(df: DataFrame, column: str, by: Sequence[str] = ()) -> D
         F.var_pop(F.col(column).cast("double")).alias("builtin_variance"))
     return agg.select(*by, "n", moment_variance(F.col("n"), F.col("sx"), F.col("sxx")).alias(
         "moment_variance"), "builtin_variance")
+
+
+def variance_history(df: DataFrame, column: str, day: Column, by: Sequence[str] = ()) -> DataFrame:
+    """``*by, day, n_day, n, mean, variance`` of an integer column: each day's count, and all values up to its end.
+
+    Sums are exact. Squares are taken around the whole part of the mean, so large values lose nothing. Only one row
+    per group and day is put in order.
+    """
+    x = F.col(column).cast("decimal(38,0)")
+    daily = df.where(x.isNotNull()).groupBy(*by, day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n_day"), F.sum(x).alias("sx"), F.sum(x * x).alias("sxx"))
+    so_far = Window.partitionBy(*by).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    sums = daily.select(*by, "day", "n_day", *[F.sum(c).over(so_far).cast("decimal(38,0)").alias(name)
+                                               for c, name in (("n_day", "n"), ("sx", "sx"), ("sxx", "sxx"))])
+    whole = sums.withColumn("q", F.expr("sx div n").cast("decimal(38,0)"))
+    rest = (F.col("sx") - F.col("q") * F.col("n")).cast("double") / F.col("n").cast("double")
+    squares = (F.col("sxx") - F.col("q") * (F.col("sx") + F.col("sx") - F.col("q") * F.col("n"))).cast("double")
+    return whole.select(*by, "day", "n_day", F.col("n").cast("bigint").alias("n"),
+                        (F.col("q").cast("double") + rest).alias("mean"),
+                        (squares / F.col("n").cast("double") - rest * rest).alias("variance"))

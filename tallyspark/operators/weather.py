@@ -7,7 +7,7 @@ anything crosses the network; no station ever has to fit in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.weather import MISSING_TEMPERATURE, line_body, quarantine_reason
@@ -116,3 +116,30 @@ def station_quantiles(obs: DataFrame, accuracy: int = 1000) -> DataFrame:
     q = F.percentile_approx("temp", [0.5, 0.9], accuracy)
     return real.groupBy("station").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "station", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+def outages(daily: DataFrame) -> DataFrame:
+    """``station, first_day, last_day, days``: runs of calendar days without a row in ``daily``, between a station's
+    first and last day. Dates that are no calendar dates are left out.
+
+    A station has at most one row per day, so its window stays small whatever the number of readings.
+    """
+    date = F.concat_ws("-", *[F.substring("obs_date", *part) for part in ((1, 4), (5, 2), (7, 2))]).try_cast("date")
+    known = (daily.where(F.col("obs_date").rlike("^[0-9]{8}$")).select("station", date.alias("day"))
+             .where("day IS NOT NULL").distinct())
+    before = F.lag("day").over(Window.partitionBy("station").orderBy("day"))
+    missing = known.withColumn("before", before).withColumn("days", F.datediff("day", "before") - 1)
+    return missing.where("days > 0").select("station", F.date_add("before", 1).alias("first_day"),
+                                            F.date_sub("day", 1).alias("last_day"), "days")
+
+
+def outlier_days(daily: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Daily values further than ``deviations`` standard deviations from their station's mean in that month of the year.
+
+    Returns ``station, obs_date, temp, n, mean, sd, deviation``; a month's values include the one that is judged.
+    """
+    month = Window.partitionBy("station", F.substring("obs_date", 5, 2))
+    judged = daily.select("station", "obs_date", "temp", F.count("temp").over(month).alias("n"),
+                          F.avg("temp").over(month).alias("mean"), F.stddev_pop("temp").over(month).alias("sd"))
+    off = F.col("temp") - F.col("mean")
+    return judged.where(F.abs(off) > deviations * F.col("sd")).withColumn("deviation", off / F.col("sd"))

@@ -51,3 +51,9 @@ def population_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def variance_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each batch's population variance from moments and by the stable built-in."""
     return stats.variance_comparison(_values(spark, tables_dir), "value", by=["batch_id"])
+
+
+def variance_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each batch's mean and variance settled, one row per UTC day with a value."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("drawn_at") / 86400).cast("int"))
+    return stats.variance_history(_values(spark, tables_dir), "value", day, by=["batch_id"])

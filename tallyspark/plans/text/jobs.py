@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.text import base_name
+from tallyspark.functions.text import base_name, text_pieces
 from tallyspark.operators import indexing, search, search_log, sketches
 from tallyspark.plans import read_table
 from tallyspark.session import fix_rows, fresh_folder
@@ -80,6 +80,24 @@ def index_build_by_line(spark: SparkSession, corpus_root: str, output: str | Non
     return out
 
 
+def folder_index_build(spark: SparkSession, corpus_root: str, output: str | None = None) -> DataFrame:
+    """Letter-tokenized term frequencies of every file below ``corpus_root``, read whole and stored as a table.
+
+    ``output`` defaults to a new folder in the shared checkpoint folder; the stored table is returned.
+    """
+    docs = books.read_corpus_files(spark, corpus_root).select(
+        "doc", F.posexplode(text_pieces("text", books.PIECE_CHARS)).alias("piece", "text"))
+    tf = indexing.term_frequencies(indexing.tokenize_letters(docs))
+    folder = output or fresh_folder(spark, "folder-index")
+    epoch_log.write_version(tf.select("term", "doc", F.col("freq").cast("bigint").alias("freq")), folder)
+    return epoch_log.read_version(spark, folder, TF_SCHEMA)
+
+
+def document_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` terms that set each book apart from the rest of the corpus."""
+    return search.document_keywords(fix_rows(term_frequencies_ascii(spark, tables_dir, keep_empty=False)), k)
+
+
 def inverted_index(spark: SparkSession, tables_dir: str, max_postings: int | None = None) -> DataFrame:
     """Each ASCII term's postings in one row, highest count first, ties by document.
 
@@ -274,6 +292,21 @@ def search_log_doc_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_log.doc_shares(_log(spark, tables_dir), _letters_tf(spark, tables_dir))
 
 
+def phrase_search_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged search of several words answered as a phrase: the words side by side and in order."""
+    return search_log.phrase_results(_log(spark, tables_dir), books.latest_texts(read_table(spark, tables_dir, "book_files")))
+
+
+def search_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client session: its span, its searches without an answer, and those the user then mended."""
+    return search_log.sessions(_log(spark, tables_dir), term_frequencies_ascii(spark, tables_dir))
+
+
+def spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest indexed term for every searched word that the ASCII index lacks."""
+    return search_log.spelling_suggestions(_log(spark, tables_dir), term_frequencies_ascii(spark, tables_dir))
+
+
 def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated vocabulary size under both tokenizers (HyperLogLog++, 1% standard error)."""
     return sketches.approx_distinct_terms({

@@ -176,6 +176,16 @@ def station_temperature_variance(spark: SparkSession, tables_dir: str) -> DataFr
     return m.select("station", "n", (F.col("sum_x") / F.col("n")).alias("mean"), "variance")
 
 
+def station_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of days without a real reading, which silently lower a station's calendar-day sums."""
+    return ops.outages(daily_max_valid(spark, tables_dir))
+
+
+def temperature_outlier_days(spark: SparkSession, tables_dir: str, deviations: float = 3.0) -> DataFrame:
+    """Daily maxima far from what the station usually has in that month, to check before they are rolled up."""
+    return ops.outlier_days(daily_max_valid(spark, tables_dir), deviations)
+
+
 def weather_rollup_quarantine(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Run the roll-up and return every line it could not use, with the reason.
 

@@ -75,6 +75,22 @@ def _placed(book_files: DataFrame) -> DataFrame | None:
         return None
 
 
+def latest_texts(book_files: DataFrame) -> DataFrame:
+    """``path, content``: the whole text of every path's latest fetch, chosen as in :func:`corpus_docs`."""
+    placed = _placed(book_files)
+    if placed is None:
+        return latest_book_files(book_files).select("path", "content")
+    return placed.join(_latest_places(placed), ["file", "row"], "left_semi").select("path", "content")
+
+
+def _latest_places(placed: DataFrame) -> DataFrame:
+    """``file, row`` of each path's latest fetch; broadcast when the number of paths is checked to be small."""
+    latest = (placed.groupBy("path").agg(F.max(F.struct("fetched_at", "file", "row")).alias("v"))
+              .select("v.file", "v.row"))
+    paths = placed.select("path").distinct().limit(VERSIONS_BROADCAST_PATHS + 1).count()
+    return F.broadcast(latest) if paths <= VERSIONS_BROADCAST_PATHS else latest
+
+
 def corpus_docs(book_files: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
     """``doc, piece, text``: the latest content of every path, named by base name, in pieces.
 
@@ -85,11 +101,7 @@ def corpus_docs(book_files: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFr
     placed = _placed(book_files)
     if placed is None:
         return latest_pieces(book_files, piece_chars).select(base_name("path").alias("doc"), "piece", "text")
-    latest = (placed.groupBy("path").agg(F.max(F.struct("fetched_at", "file", "row")).alias("v"))
-              .select("v.file", "v.row"))
-    if placed.select("path").distinct().limit(VERSIONS_BROADCAST_PATHS + 1).count() <= VERSIONS_BROADCAST_PATHS:
-        latest = F.broadcast(latest)
-    pieces = placed.join(latest, ["file", "row"], "left_semi").select(
+    pieces = placed.join(_latest_places(placed), ["file", "row"], "left_semi").select(
         base_name("path").alias("doc"), F.posexplode(text_pieces("content", piece_chars)).alias("piece", "text"))
     cores = book_files.sparkSession.sparkContext.defaultParallelism
     return pieces.repartition(2 * cores, "doc", "piece") if placed.rdd.getNumPartitions() < cores else pieces
