@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_terms(tf_by_tokenizer: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """``tokenizer, distinct_terms``: HyperLogLog++ estimates, one row per named tf table.
+def approx_distinct_terms(tokens: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
+    """``tokenizer, distinct_terms``: HyperLogLog++ estimates, one row per named table of tokens (column ``term``).
 
     With ``rsd=0.01`` the standard error is 1%; each sketch is a few KB whatever the corpus size.
     """
     parts = [tf.agg(F.approx_count_distinct("term", rsd).cast("double").alias("distinct_terms"))
              .select(F.lit(name).alias("tokenizer"), "distinct_terms")
-             for name, tf in tf_by_tokenizer.items()]
+             for name, tf in tokens.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

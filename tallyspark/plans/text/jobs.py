@@ -40,6 +40,15 @@ def _letters_tf(spark: SparkSession, tables_dir: str, keep_empty: bool = True) -
     return indexing.term_frequencies(indexing.tokenize_letters(_docs(spark, tables_dir), keep_empty))
 
 
+def _counted_once(tokens: DataFrame) -> DataFrame:
+    """Tokens as a table of counts of one, for totals that need no (term, document) aggregate first."""
+    return tokens.withColumn("freq", F.lit(1).cast("bigint"))
+
+
+def _letter_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _counted_once(indexing.tokenize_letters(_docs(spark, tables_dir)))
+
+
 def index_build_by_file(spark: SparkSession, tables_dir: str, output: str | None = None,
                         replace: bool = False) -> DataFrame:
     """Letter-tokenized term frequencies of whole book files, stored as a Parquet table.
@@ -217,28 +226,28 @@ def index_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def term_total(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
     """Occurrences of one term in the letter-tokenized corpus."""
-    return search.term_total(_letters_tf(spark, tables_dir), term)
+    return search.term_total(_letter_tokens(spark, tables_dir), term)
 
 
 def corpus_total(spark: SparkSession, tables_dir: str, keep_empty: bool = True) -> DataFrame:
     """Tokens in the letter-tokenized corpus, empty terms included by default."""
-    return search.corpus_total(_letters_tf(spark, tables_dir), keep_empty)
+    return search.corpus_total(_letter_tokens(spark, tables_dir), keep_empty)
 
 
 def term_corpus_share(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
     """Percentage of all letter-tokenized corpus tokens that are one term."""
-    return search.term_corpus_share(_letters_tf(spark, tables_dir), term)
+    return search.term_corpus_share(_letter_tokens(spark, tables_dir), term)
 
 
 def document_lengths(spark: SparkSession, tables_dir: str, doc: str | None = None) -> DataFrame:
     """Tokens per document of the letter-tokenized corpus, or of one document."""
-    return search.document_lengths(_letters_tf(spark, tables_dir), doc)
+    return search.document_lengths(_letter_tokens(spark, tables_dir), doc)
 
 
 def term_document_share(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM,
                         doc: str | None = None) -> DataFrame:
     """Percentage of each (or one) document's tokens that are one term."""
-    return search.term_document_share(_letters_tf(spark, tables_dir), term, doc)
+    return search.term_document_share(_letter_tokens(spark, tables_dir), term, doc)
 
 
 def term_shares_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,13 +319,13 @@ def spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated vocabulary size under both tokenizers (HyperLogLog++, 1% standard error)."""
     return sketches.approx_distinct_terms({
-        "ascii": term_frequencies_ascii(spark, tables_dir),
-        "letters": _letters_tf(spark, tables_dir)})
+        "ascii": indexing.tokenize_ascii(_docs(spark, tables_dir)),
+        "letters": indexing.tokenize_letters(_docs(spark, tables_dir))})
 
 
 def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent ASCII terms of the corpus with their totals."""
-    return sketches.top_terms(term_frequencies_ascii(spark, tables_dir), k)
+    return sketches.top_terms(_counted_once(indexing.tokenize_ascii(_docs(spark, tables_dir))), k)
 
 
 REPLAY_COLUMNS = ["query_id", "command", "doc", "term", "value", "total", "pct", "rank"]

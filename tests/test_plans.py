@@ -1,5 +1,7 @@
 """Physical plans: filters reach the scan, no Python in the hot path, small sides broadcast."""
 
+import re
+
 from tallyspark.operators import search
 from tallyspark.plans.text import jobs as text_jobs
 from tallyspark.plans.weather import jobs as weather_jobs
@@ -74,3 +76,16 @@ def test_book_text_is_read_once(spark, tmp_path):
     assert sum("content:string" in line.split("ReadSchema")[1] for line in scans) == 1
     expected = latest_pieces(made, piece_chars=64).selectExpr("substr(path, 3) AS doc", "piece", "text")
     assert sorted(docs.collect()) == sorted(expected.collect())
+
+
+def test_totals_and_sketches_need_no_count_per_term_and_document(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+
+    def counts_pairs(job) -> bool:
+        plan = job(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+        return bool(re.search(r"Aggregate \[(term#\d+, doc#|doc#\d+, term#)", plan))
+
+    assert counts_pairs(text_jobs.term_frequencies_ascii)
+    for job in (text_jobs.corpus_total, text_jobs.document_lengths, text_jobs.term_document_share,
+                text_jobs.approx_distinct_terms, text_jobs.approx_top_terms):
+        assert not counts_pairs(job), job.__name__
