@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import bpe, language_id, line_crf, mixing, quality_rules, simhash, token_counts, toxicity
+from tallyspark.llm import bpe, language_id, line_crf, mixing, quality_rules, setsketch, simhash, token_counts, toxicity
 from tallyspark.llm.labelled import fold_of, labelled_texts
 from tallyspark.plans import read_table
 
@@ -29,6 +29,12 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "component_id")
 
 
+def shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate group of each document by 5-word shingles of which 85 in a hundred are shared."""
+    groups = setsketch.near_duplicates(read_table(spark, tables_dir, "documents"))
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str, rank_file: str | None = None) -> DataFrame:
     """Token count and digests of each document's BPE ids and of the bytes they decode to.
 
