@@ -43,7 +43,7 @@ def _texts():
 
 def test_groups_against_all_pairs(spark):
     rows = _texts()
-    df = spark.createDataFrame([(*r, "x", "y") for r in rows], "doc_id long, text string, n long, component_id string")
+    df = spark.createDataFrame([(*r, "x", "y") for r in rows], "doc_id long, text string, n string, component_id string")
     found = setsketch.near_duplicates(df)
     assert sorted(map(tuple, found.collect()), key=str) == _plain_groups(rows)
     assert setsketch.near_duplicates(df.limit(0)).count() == 0
