@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,12 +122,16 @@ def _sketch_column(text: Column, shingle: int) -> Column:
 
 
 def _set_column(text: Column, shingle: int) -> Column:
-    @F.pandas_udf("digest binary, shingles array<long>")
-    def udf(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("digest binary, shingles array<long>")
+    def udf(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = _WordHashes()
         for batch in batches:
-            sets = [shingle_set(t, shingle, hashes) for t in batch]
-            yield pd.DataFrame({"digest": map(xxhash.xxh3_128_digest, sets), "shingles": [s.view(np.int64) for s in sets]})
+            sets = [shingle_set(t.as_py(), shingle, hashes) for t in batch]
+            ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+            digests = pa.array(list(map(xxhash.xxh3_128_digest, sets)), pa.binary())
+            values = np.concatenate(sets or [np.empty(0, np.uint64)]).view(np.int64)
+            del sets
+            yield pa.StructArray.from_arrays([digests, pa.ListArray.from_arrays(ends, values)], ["digest", "shingles"])
 
     return udf(text.cast("binary"))
 
