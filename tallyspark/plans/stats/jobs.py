@@ -26,10 +26,8 @@ def moments_by_batch(spark: SparkSession, tables_dir: str,
 
 
 def _site_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parts = read_table(spark, tables_dir, "moment_partials")
-    complete = parts.where(F.col("n").isNotNull() & F.col("sum_x").isNotNull()
-                           & F.col("sum_xx").isNotNull() & F.col("batch_id").isNotNull())
-    return complete.dropDuplicates().select("batch_id", "n", "sum_x", "sum_xx")
+    """Complete reports of remote sites, each once."""
+    return read_table(spark, tables_dir, "moment_partials").dropna().dropDuplicates()
 
 
 def merge_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,3 +55,9 @@ def variance_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each batch's mean and variance settled, one row per UTC day with a value."""
     day = F.date_from_unix_date(F.floor(F.unix_seconds("drawn_at") / 86400).cast("int"))
     return stats.variance_history(_values(spark, tables_dir), "value", day, by=["batch_id"])
+
+
+def report_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site report with the variance of its batch's merged moments, and the variance without the report."""
+    found = stats.report_influence(_site_partials(spark, tables_dir), moments_by_batch(spark, tables_dir), by=["batch_id"])
+    return found.select("site", "batch_id", "reported_at", "n", "variance", "variance_without")
