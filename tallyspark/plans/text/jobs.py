@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.text import base_name, text_pieces
+from tallyspark.functions.text import base_name
 from tallyspark.operators import indexing, search, search_log, sketches
 from tallyspark.plans import read_table
 from tallyspark.session import fix_rows, fresh_folder
@@ -74,14 +74,14 @@ def index_build_by_line(spark: SparkSession, corpus_root: str, output: str | Non
                         report: str | None = None, max_postings: int | None = None) -> DataFrame:
     """Index a folder of book files read line by line: one posting-text line per term.
 
-    Every file below ``corpus_root`` is read by line and tagged with its base name; terms are
-    ASCII terms. Documents whose names hold white space cannot be written and are left out;
+    Every file below ``corpus_root`` is tagged with its base name; terms are ASCII terms, which never run over a
+    line's end, so large files are read in pieces by many tasks. Documents whose names hold white space cannot be written and are left out;
     with ``output`` the lines are written sorted by term (an existing folder is refused) and the
     left-out names go to ``report`` (default ``<output>_left_out``). ``max_postings`` lets a
     common term's postings span several lines.
     """
-    lines = books.read_corpus_lines(spark, corpus_root)
-    tf = indexing.term_frequencies(indexing.tokenize_ascii(lines))
+    pieces = books.read_corpus_pieces(spark, corpus_root)
+    tf = indexing.term_frequencies(indexing.tokenize_ascii(pieces))
     out, left_out = indexing.index_lines(tf, max_postings)
     if output is not None:
         index_text.write_index_text(out, output)
@@ -94,9 +94,7 @@ def folder_index_build(spark: SparkSession, corpus_root: str, output: str | None
 
     ``output`` defaults to a new folder in the shared checkpoint folder; the stored table is returned.
     """
-    docs = books.read_corpus_files(spark, corpus_root).select(
-        "doc", F.posexplode(text_pieces("text", books.PIECE_CHARS)).alias("piece", "text"))
-    tf = indexing.term_frequencies(indexing.tokenize_letters(docs))
+    tf = indexing.term_frequencies(indexing.tokenize_letters(books.read_corpus_pieces(spark, corpus_root)))
     folder = output or fresh_folder(spark, "folder-index")
     epoch_log.write_version(tf.select("term", "doc", F.col("freq").cast("bigint").alias("freq")), folder)
     return epoch_log.read_version(spark, folder, TF_SCHEMA)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import base_name, text_pieces
+from tallyspark.session import fix_rows
+from tallyspark.sources import file_ranges
 
 # Documents are cut into pieces of about this many characters before tokenizing.
 PIECE_CHARS = 65536
@@ -21,6 +23,8 @@ VERSIONS_BROADCAST_PATHS = 500_000
 # Characters of text that a task reading files gathers before it hands rows on; a row counts as ROW_CHARS more.
 CHUNK_CHARS = 8_000_000
 ROW_CHARS = 100
+# Files are read in ranges of this many bytes, each by its own task.
+RANGE_BYTES = 32 << 20
 
 
 def latest_book_files(book_files: DataFrame) -> DataFrame:
@@ -128,7 +132,7 @@ def list_files(root: str) -> list[str]:
 
 
 def _list_below(root: str):
-    """The per-task lister for ``mapInPandas``: every file below each given folder."""
+    """The per-task lister for ``mapInPandas``: every file below each given folder, with its size."""
 
     def walk(batches):
         import posixpath as pp
@@ -142,9 +146,9 @@ def _list_below(root: str):
             found = []
             for folder in pdf["path"]:
                 infos = filesystem.get_file_info(pafs.FileSelector(folder, recursive=True))
-                found.extend(i.path for i in infos if i.type == pafs.FileType.File)
+                found.extend((i.path, i.size) for i in infos if i.type == pafs.FileType.File)
             if found:
-                yield pandas.DataFrame({"path": found})
+                yield pandas.DataFrame(found, columns=["path", "size"])
 
     return walk
 
@@ -189,33 +193,97 @@ def _read_files(root: str, by_line: bool, chunk_chars: int = CHUNK_CHARS):
 
 
 def _paths_frame(spark: SparkSession, root: str) -> DataFrame:
-    """Paths of every file below ``root``: the top level is listed here, each folder in a task."""
+    """``path, size`` of every file below ``root``: the top level is listed here, each folder in a task."""
     from pyarrow import fs
 
     filesystem, base = _file_system(root)
     top = filesystem.get_file_info(fs.FileSelector(base, recursive=False))
-    files = [i.path for i in top if i.type == fs.FileType.File]
+    files = [(i.path, i.size) for i in top if i.type == fs.FileType.File]
     folders = [i.path for i in top if i.type == fs.FileType.Directory]
     n = max(1, spark.sparkContext.defaultParallelism)
     listed = spark.createDataFrame([(p,) for p in folders], "path string")
-    paths = listed.repartition(max(1, min(len(folders), n))).mapInPandas(_list_below(root), "path string")
+    paths = listed.repartition(max(1, min(len(folders), n))).mapInPandas(_list_below(root), "path string, size long")
     if files:
-        paths = paths.unionByName(spark.createDataFrame([(p,) for p in files], "path string"))
+        paths = paths.unionByName(spark.createDataFrame(files, "path string, size long"))
     return paths.repartition(n * 4)
 
 
-def read_corpus_lines(spark: SparkSession, root: str) -> DataFrame:
+def _ranges(paths: DataFrame, range_bytes: int) -> DataFrame:
+    """``path, size, start, end``: every file in ranges of at most ``range_bytes``, dealt out to all tasks."""
+    starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(range_bytes).cast("long"))
+    ranges = paths.select("path", "size", F.explode(starts).alias("start"))
+    cores = paths.sparkSession.sparkContext.defaultParallelism
+    return ranges.select("*", F.least(F.col("start") + range_bytes, "size").alias("end")).repartition(4 * cores, "path", "start")
+
+
+def _read_ranges(root: str, rows_of, columns: list[str], chunk_chars: int = CHUNK_CHARS):
+    """The per-task reader of file ranges: ``path, start`` and what ``rows_of`` makes of each, in bounded chunks."""
+    def read(batches):
+        import pandas
+
+        filesystem, _ = _file_system(root)
+        rows, held = [], 0
+        for pdf in batches:
+            for path, size, start, end in pdf[["path", "size", "start", "end"]].itertuples(index=False):
+                with filesystem.open_input_file(path) as file:
+                    for row in rows_of(file, start, end, size):
+                        rows.append((path, start, *row))
+                        held += len(str(row[-1])) + ROW_CHARS
+                        if held >= chunk_chars:
+                            yield pandas.DataFrame(rows, columns=["path", "start", *columns])
+                            rows, held = [], 0
+        yield pandas.DataFrame(rows, columns=["path", "start", *columns])
+
+    return read
+
+
+def read_corpus_lines(spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """``doc, line_no, text``: every line of every file below ``root``, tagged with its base name.
 
     Lines end at LF, CR or CRLF, as a Hadoop line reader splits them; an empty file gives no
-    line. Files are read in parallel by the executors, one task per group of files.
+    line. Files are read in parallel by the executors, one task per group of files; larger files than ``range_bytes`` are
+    read by several tasks. Those count the lines of each range first, so that numbers run through the file.
     """
-    return _paths_frame(spark, root).mapInPandas(
+    from pyspark.sql import Window
+
+    paths = fix_rows(_paths_frame(spark, root))
+    small = paths.where(F.col("size") <= range_bytes).mapInPandas(
         _read_files(root, by_line=True), "doc string, line_no long, text string")
+    ranges = _ranges(paths.where(F.col("size") > range_bytes), range_bytes)
+
+    def count(file, start, end, size):
+        yield (sum(1 for _ in file_ranges.range_lines(file, start, end, size)),)
+
+    def lines(file, start, end, size):
+        return enumerate(file_ranges.range_lines(file, start, end, size))
+
+    before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranges.mapInPandas(_read_ranges(root, count, ["n"]), "path string, start long, n long").select(
+        "path", "start", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    large = ranges.mapInPandas(_read_ranges(root, lines, ["n", "text"]), "path string, start long, n long, text string")
+    numbered = large.join(counts, ["path", "start"]).select(base_name("path").alias("doc"), (F.col("before") + F.col("n")).alias("line_no"), "text")
+    return small.unionByName(numbered)
+
+
+def read_corpus_pieces(spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES, piece_bytes: int = PIECE_CHARS) -> DataFrame:
+    """``doc, piece, text``: the text of every file below ``root``, cut before spaces into pieces of about ``piece_bytes``.
+
+    Both tokenizers read the pieces as they read whole files. A file of any size is read by as many tasks as it
+    has ranges, and no row holds more than a piece and the word that runs on. ``piece`` is 0 for the first one of a file.
+    """
+    def pieces(file, start, end, size):
+        return file_ranges.range_pieces(file, start, end, size, piece_bytes)
+
+    found = _ranges(_paths_frame(spark, root), range_bytes).mapInPandas(
+        _read_ranges(root, pieces, ["piece", "text"]), "path string, start long, piece long, text string")
+    return found.select(base_name("path").alias("doc"), "piece", "text")
 
 
 def read_corpus_files(spark: SparkSession, root: str) -> DataFrame:
-    """``doc, text``: one row per file below ``root`` holding its whole text, named by base name."""
+    """``doc, text``: one row per file below ``root`` holding its whole text, named by base name.
+
+    For files that fit a row; :func:`read_corpus_pieces` reads larger ones.
+    """
     return _paths_frame(spark, root).mapInPandas(
         _read_files(root, by_line=False), "doc string, line_no long, text string"
     ).select("doc", "text")
