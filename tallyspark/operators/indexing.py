@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.text import (
     ASCII_TERM_DROP,
-    QUERY_WHITE,
     ascii_lower_tokens,
     drop_joint,
     letter_piece_split,
     letter_terms,
 )
 from tallyspark.operators.ordering import number_rows
-from tallyspark.sources.index_text import posting_text, unwritable_docs
+from tallyspark.sources.index_text import posting_text, unwritable_docs, writable
 
 TF_COLUMNS = ["term", "doc", "freq"]
 
@@ -86,8 +85,7 @@ def index_lines(tf: DataFrame, max_postings: int | None = None) -> tuple[DataFra
     (``chunk`` column), which a loader sums back together.
     """
     bad = unwritable_docs(tf)
-    kept = tf.where(~F.coalesce(F.col("doc").rlike(QUERY_WHITE), F.lit(False)))
-    idx = inverted_index(kept, max_postings)
+    idx = inverted_index(writable(tf), max_postings)
     keys = ["term"] if max_postings is None else ["term", "chunk"]
     text = posting_text(F.col("postings"))
     lines = idx.select(*keys, text.alias("postings")).select(

@@ -15,6 +15,7 @@ from tallyspark.operators import indexing, search, search_log, sketches
 from tallyspark.plans import read_table
 from tallyspark.session import fix_rows, fresh_folder
 from tallyspark.sources import books, epoch_log, index_text
+from tallyspark.sources.posting_writer import write_postings
 
 # Demonstration parameters: words of the bundled invented corpus (see README).
 DEFAULT_TERM = "ques"
@@ -70,23 +71,31 @@ def term_frequencies_letters_no_empty(spark: SparkSession, tables_dir: str) -> D
     return _letters_tf(spark, tables_dir, keep_empty=False)
 
 
+def _export_text(spark: SparkSession, tf: DataFrame, output: str | None, report: str | None, max_postings: int | None) -> DataFrame:
+    """Write ``tf`` as posting text and the names that it cannot hold as CSV; ``term, postings, line`` as written."""
+    output = output or fresh_folder(spark, "index-text")
+    tf = fix_rows(tf)
+    index_text.unwritable_docs(tf).write.mode("errorifexists").csv(report or output.rstrip("/") + "_left_out")
+    if max_postings is None:
+        write_postings(index_text.writable(tf), output)
+    else:
+        index_text.write_index_text(indexing.index_lines(tf, max_postings)[0], output)
+    term = F.substring_index("value", "\t", 1)
+    return spark.read.text(output).select(term.alias("term"), F.substr("value", F.length(term) + 2).alias("postings"), F.col("value").alias("line"))
+
+
 def index_build_by_line(spark: SparkSession, corpus_root: str, output: str | None = None,
                         report: str | None = None, max_postings: int | None = None) -> DataFrame:
     """Index a folder of book files read line by line: one posting-text line per term.
 
     Every file below ``corpus_root`` is tagged with its base name; terms are ASCII terms, which never run over a
-    line's end, so large files are read in pieces by many tasks. Documents whose names hold white space cannot be written and are left out;
-    with ``output`` the lines are written sorted by term (an existing folder is refused) and the
-    left-out names go to ``report`` (default ``<output>_left_out``). ``max_postings`` lets a
-    common term's postings span several lines.
+    line's end, so large files are read in pieces by many tasks. Lines are written sorted by term to ``output``, by
+    default a new folder in the shared checkpoint folder (an existing folder is refused), and read back. Documents whose
+    names hold white space cannot be written; their names go to ``report`` (default ``<output>_left_out``). ``max_postings``
+    lets a common term's postings span several lines.
     """
     pieces = books.read_corpus_pieces(spark, corpus_root)
-    tf = indexing.term_frequencies(indexing.tokenize_ascii(pieces))
-    out, left_out = indexing.index_lines(tf, max_postings)
-    if output is not None:
-        index_text.write_index_text(out, output)
-        left_out.write.mode("errorifexists").csv(report or output.rstrip("/") + "_left_out")
-    return out
+    return _export_text(spark, indexing.term_frequencies(indexing.tokenize_ascii(pieces)), output, report, max_postings)
 
 
 def folder_index_build(spark: SparkSession, corpus_root: str, output: str | None = None) -> DataFrame:
@@ -125,17 +134,12 @@ def inverted_index_chunked(spark: SparkSession, tables_dir: str, max_postings: i
 
 def index_text_export(spark: SparkSession, tables_dir: str, output: str | None = None,
                       report: str | None = None, max_postings: int | None = None) -> DataFrame:
-    """The letter-tokenized table as posting text the console client loads: ``term, line``.
+    """The letter-tokenized table as posting text the console client loads: ``term, line`` as written.
 
-    With ``output``, lines are written sorted by term and the documents left out for white space
-    in their names are written to ``report`` (default ``<output>_left_out``). ``max_postings``
-    lets a common term's postings span several lines, which the loader sums back.
+    Files go where :func:`index_build_by_line` puts them. Lines are written pair by pair, so a common term's list is
+    never held as a whole; ``max_postings`` spreads it over several lines, which the loader sums back.
     """
-    lines, left_out = indexing.index_lines(_letters_tf(spark, tables_dir), max_postings)
-    if output is not None:
-        index_text.write_index_text(lines, output)
-        left_out.write.mode("errorifexists").csv(report or output.rstrip("/") + "_left_out")
-    return lines.select("term", "line")
+    return _export_text(spark, _letters_tf(spark, tables_dir), output, report, max_postings).select("term", "line")
 
 
 def index_load(spark: SparkSession, tables_dir: str, output: str | None = None,
