@@ -4,7 +4,7 @@ Both stores are epoch logs (see :mod:`tallyspark.sources.epoch_log`): every appl
 committed epoch and nothing is rewritten. Reading a store merges its epochs:
 
 * the book index keeps, per path, only the postings of its latest fetch (an upsert by path),
-  so a re-fetched file replaces its earlier counts and a replayed batch never adds twice;
+  so a changed file replaces its earlier counts, an unchanged one adds nothing, and a replayed batch never adds twice;
 * the daily weather table takes the highest value per (station, date) over all epochs - the
   merge is idempotent, so late lines of any age revise their day and replays change nothing.
 """
@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from tallyspark.functions.text import base_name
 from tallyspark.operators import indexing
 from tallyspark.operators import weather as weather_ops
+from tallyspark.session import fix_rows
 from tallyspark.sources import epoch_log
 from tallyspark.sources.books import latest_pieces, latest_versions
 from tallyspark.sources.weather import parse_weather
 
-VERSIONS_SCHEMA = "path string, fetched_at timestamp, version string"
-POSTINGS_SCHEMA = "path string, fetched_at timestamp, version string, term string, freq long"
+# ``indexed_in`` is the epoch that holds the postings of a version.
+VERSIONS_SCHEMA = "path string, fetched_at timestamp, version string, indexed_in long"
+POSTINGS_SCHEMA = "path string, version string, term string, freq long"
 DAILY_SCHEMA = "station string, obs_date string, temp int, month string"
 # The daily store is laid out by calendar month (12 folders a batch, not 366 small ones), so a
 # calendar-day refresh reads only the months its batch touched.
@@ -35,21 +37,26 @@ KEYS_BROADCAST_ROWS = 1_000_000
 def apply_book_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -> bool:
     """Index one batch of fetched book files into ``store``; False when already applied.
 
-    Postings are committed before the path versions that make them visible, so a stop between
+    The digests of all files are compared with those the store knows before any text is tokenized: a file
+    that was fetched again unchanged keeps its postings, and one older than the known fetch is passed over. Postings are
+    committed before the path versions that make them visible, so a stop between
     the two only leaves an unread attempt behind.
     """
     versions_root, postings_root = f"{store}/versions", f"{store}/postings"
     if epoch_log.is_committed(spark, versions_root, batch_id):
         return False
-    version = ("path", "fetched_at", "version")
-    pieces = latest_pieces(batch)
-    tokens = indexing.tokenize_ascii(pieces, by=version)
-    postings = indexing.term_frequencies(tokens, by=version).select(
-        *version, "term", F.col("freq").cast("long").alias("freq"))
-    latest = latest_versions(batch)
+    known = _chosen_versions(_versions(spark, store)).select(
+        "path", F.struct("fetched_at", "version").alias("known"), F.col("indexed_in").alias("known_in"))
+    unchanged = F.col("version") == F.col("known.version")
+    news = fix_rows(latest_versions(batch).join(known, "path", "left")
+                    .where(F.col("known").isNull() | (F.struct("fetched_at", "version") > F.col("known")))
+                    .select("path", "fetched_at", "version", F.when(unchanged, F.col("known_in")).otherwise(batch_id).alias("indexed_in")))
     if not epoch_log.is_committed(spark, postings_root, batch_id):
-        epoch_log.append(postings, postings_root, batch_id)
-    epoch_log.append(latest.select(*version), versions_root, batch_id)
+        changed = news.where(F.col("indexed_in") == batch_id).select("path")
+        tokens = indexing.tokenize_ascii(latest_pieces(batch.join(changed, "path", "left_semi")), by=("path", "version"))
+        postings = indexing.term_frequencies(tokens, by=("path", "version"))
+        epoch_log.append(postings.select("path", "version", "term", F.col("freq").cast("long").alias("freq")), postings_root, batch_id)
+    epoch_log.append(news, versions_root, batch_id)
     return True
 
 
@@ -62,16 +69,24 @@ def _shared_snapshot(spark: SparkSession, store: str) -> int | None:
     return None if row is None else row.e
 
 
+def _versions(spark: SparkSession, store: str) -> DataFrame:
+    return epoch_log.read(spark, f"{store}/versions", VERSIONS_SCHEMA, use_snapshot=_shared_snapshot(spark, store))
+
+
+def _chosen_versions(versions: DataFrame) -> DataFrame:
+    """``path, fetched_at, version, indexed_in`` of every path's latest fetch."""
+    latest = F.max(F.struct("fetched_at", "version", "indexed_in")).alias("v")
+    return versions.groupBy("path").agg(latest).select("path", "v.*")
+
+
+def _postings_of(spark: SparkSession, store: str, chosen: DataFrame) -> DataFrame:
+    postings = epoch_log.read(spark, f"{store}/postings", POSTINGS_SCHEMA, use_snapshot=_shared_snapshot(spark, store))
+    return postings.join(chosen.select("path", "version", F.col("indexed_in").alias("epoch")), ["path", "version", "epoch"], "left_semi")
+
+
 def current_book_index(spark: SparkSession, store: str) -> DataFrame:
     """``term, doc, freq`` of the latest fetch of every indexed path, summed per base name."""
-    snap = _shared_snapshot(spark, store)
-    versions = epoch_log.read(spark, f"{store}/versions", VERSIONS_SCHEMA, use_snapshot=snap)
-    chosen = versions.groupBy("path").agg(
-        F.max(F.struct("fetched_at", "version", (-F.col("epoch")).alias("neg"))).alias("v")
-    ).select("path", F.col("v.fetched_at").alias("fetched_at"), F.col("v.version").alias("version"),
-             (-F.col("v.neg")).alias("epoch"))
-    postings = epoch_log.read(spark, f"{store}/postings", POSTINGS_SCHEMA, use_snapshot=snap)
-    rows = postings.join(chosen, ["path", "fetched_at", "version", "epoch"])
+    rows = _postings_of(spark, store, _chosen_versions(_versions(spark, store)))
     return rows.groupBy("term", base_name("path").alias("doc")).agg(
         F.sum("freq").cast("bigint").alias("freq"))
 
@@ -161,18 +176,11 @@ def compact_book_index(spark: SparkSession, store: str) -> int | None:
     half_done = covers is not None
     if covers is None:
         covers = epoch_log.committed_epochs(spark, versions_root).select("epoch")
-    snap = _shared_snapshot(spark, store)
-    versions = epoch_log.read(spark, versions_root, VERSIONS_SCHEMA, use_snapshot=snap).join(
-        covers, "epoch", "left_semi")
-    chosen = versions.groupBy("path").agg(
-        F.max(F.struct("fetched_at", "version", (-F.col("epoch")).alias("neg"))).alias("v")
-    ).select("path", F.col("v.fetched_at").alias("fetched_at"), F.col("v.version").alias("version"),
-             (-F.col("v.neg")).alias("epoch"))
-    postings = epoch_log.read(spark, postings_root, POSTINGS_SCHEMA, use_snapshot=snap).join(
-        chosen, ["path", "fetched_at", "version", "epoch"], "left_semi")
+    chosen = _chosen_versions(_versions(spark, store).join(covers, "epoch", "left_semi"))
+    postings = _postings_of(spark, store, chosen)
     if not half_done:
         epoch_log.snapshot(postings.drop("epoch"), postings_root, upto, covers=covers)
-    epoch_log.snapshot(chosen.drop("epoch"), versions_root, upto, covers=covers)
+    epoch_log.snapshot(chosen.withColumn("indexed_in", F.lit(upto).cast("long")), versions_root, upto, covers=covers)
     return upto
 
 
