@@ -1,9 +1,9 @@
 """Exact top-k search by inner product with the threshold algorithm.
 
 Candidates are dealt into blocks, and so are the queries; each pair of blocks is one group of rows. In a
-group every dimension has its list of candidates sorted by value. A query reads the lists from the
-end that favours it, all to the same depth, and scores what it meets in full. What it hasn't met
-can't score more than the sum of the values at that depth, so it stops once its k-th result is above
+group every dimension has its list of candidates sorted by value. The queries read the lists together, from the
+ends that favour them and all to the same depth, and score what they meet in one matrix product. What they haven't met
+can't score more than the sum of the values at that depth, so a query stops once its k-th result is above
 that bound. The best k of each block are merged per query.
 """
 
@@ -14,7 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CANDIDATES, QUERIES = 4096, 1024
+#: Bytes of vectors in a block of candidates, queries in a block, and candidates scored at a time.
+BLOCK_BYTES, QUERIES, SCORED = 32 << 20, 4096, 4096
+#: Smaller tables are cut into one block for each core, but not into smaller ones than this.
+LEAST_ROWS = 2048
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -23,42 +26,54 @@ def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return ids, flat.reshape(len(ids), -1)
 
 
-def threshold_search(query: np.ndarray, own: int, ids: np.ndarray, vectors: np.ndarray, lists: np.ndarray, k: int,
-                     first: int = 32) -> list[tuple[float, int]]:
-    """(score, id) of the k best candidates other than ``own``, ties to the smaller id.
-
-    Column j of ``lists`` holds the candidates' places by falling value of dimension j.
-    """
-    used = np.flatnonzero(query)
-    rows = np.where(query[used] > 0, 1, -1)
-    seen, best, low, high = np.zeros(len(ids), bool), [], 0, first
-    while True:
-        high = min(high, len(ids))
-        depth = np.arange(low, high)[:, None]
-        met = np.unique(lists[np.where(rows > 0, depth, len(ids) - 1 - depth), used]) if len(used) else np.arange(len(ids))
-        met = met[~seen[met]]
+def _keep_best(best: list[list[tuple[float, int]]], which: np.ndarray, own: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> None:
+    """Merge ``scores`` of candidates, whose ``ids`` ascend, into the best k of the queries ``which``."""
+    first, last = np.searchsorted(ids, own, "left"), np.searchsorted(ids, own, "right")
+    for row in np.flatnonzero(first < last):
+        scores[row, first[row]:last[row]] = -np.inf
+    least = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(which), -np.inf)
+    least = np.maximum(least, [best[q][-1][0] if len(best[q]) == k else -np.inf for q in which])
+    for row in np.flatnonzero(scores.max(1) >= least):
+        line, q = scores[row], which[row]
+        at = np.concatenate([np.flatnonzero(line > least[row]), np.flatnonzero(line == least[row])[:k]])
+        found = [(s, i) for s, i in zip(line[at].tolist(), ids[at].tolist()) if s > -np.inf]
+        best[q] = sorted(best[q] + found, key=lambda x: (-x[0], x[1]))[:k]
+
+
+def threshold_search(own: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int,
+                     first: int = 32) -> list[list[tuple[float, int]]]:
+    """For each query, (score, id) of the k best candidates other than its ``own`` id, ties to the smaller id."""
+    order = np.argsort(ids, kind="stable")
+    ids, vectors = ids[order], vectors[order]
+    lists = np.argsort(-vectors, axis=0, kind="stable")
+    n, dims = vectors.shape
+    up, down, every = np.maximum(queries, 0), np.minimum(queries, 0), np.arange(dims)
+    seen, best, active, low, high = np.zeros(n, bool), [[] for _ in own], np.arange(len(own)), 0, first
+    while len(active):
+        high = min(high, n)
+        read = np.zeros(n, bool)
+        read[lists[low:high, up[active].any(0)]] = True
+        read[lists[n - high:n - low, down[active].any(0)]] = True
+        met = np.flatnonzero(~seen & (read | (high == n)))
         seen[met] = True
-        score = vectors[met] @ query
-        if len(best) == k:
-            met, score = met[score >= best[-1][0]], score[score >= best[-1][0]]
-        found = [(s, i) for s, i in zip(score.tolist(), ids[met].tolist(), strict=True) if i != own]
-        best = sorted(best + found, key=lambda x: (-x[0], x[1]))[:k]
-        if high == len(ids) or not len(used):
-            return best
-        at = lists[np.where(rows > 0, high - 1, len(ids) - high), used]
-        if len(best) == k and best[-1][0] > vectors[at, used] @ query[used]:
-            return best
-        low, high = high, high * 4
+        for i in range(0, len(met), SCORED):
+            part = met[i:i + SCORED]
+            _keep_best(best, active, own[active], queries[active] @ vectors[part].T, ids[part], k)
+        if high == n:
+            break
+        bound = up[active] @ vectors[lists[high - 1, every], every] + down[active] @ vectors[lists[n - high, every], every]
+        kth = np.array([best[q][-1][0] if len(best[q]) == k else -np.inf for q in active])
+        active, low, high = active[kth <= bound], high, high * 4
+    return best
 
 
 def _search_blocks(k: int):
     def search(candidates: pa.Table, queries: pa.Table) -> pa.Table:
         out: list[tuple[int, int, float]] = []
         if candidates.num_rows and queries.num_rows:
-            ids, vectors = _matrix(candidates)
-            lists = np.argsort(-vectors, axis=0, kind="stable")
-            for own, query in zip(*_matrix(queries), strict=True):
-                out += [(int(own), i, s) for s, i in threshold_search(query, int(own), ids, vectors, lists, k)]
+            own, asked = _matrix(queries)
+            found = threshold_search(own, asked, *_matrix(candidates), k)
+            out = [(q, i, s) for q, best in zip(own.tolist(), found) for s, i in best]
         columns = zip(*out, strict=True) if out else ([], [], [])
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)],
                         ["query_id", "id", "score"])
@@ -78,8 +93,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
     usable = (vectors.where(vectors[id_col].isNotNull() & F.coalesce(finite, F.lit(False)) & (F.size(vector) > 0))
               .select(vectors[id_col].cast("long").alias("id"), vector.alias("vector"), F.size(vector).alias("dims"),
                       F.coalesce(is_query, F.lit(False)).alias("asks")))
-    rows, asked = usable.agg(F.count("*"), F.count_if("asks")).first()
-    blocks, asking = -(-rows // CANDIDATES) or 1, -(-asked // QUERIES) or 1
+    rows, asked, size = usable.agg(F.count("*"), F.count_if("asks"), F.coalesce(F.sum("dims") * 8, F.lit(0))).first()
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    blocks, asking = max(-(-size // BLOCK_BYTES), min(cores, rows // LEAST_ROWS), 1), -(-asked // QUERIES) or 1
 
     def every(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

@@ -5,7 +5,8 @@ from tallyspark.llm import vector_search
 
 
 def test_against_all_products(spark, monkeypatch):
-    monkeypatch.setattr(vector_search, "CANDIDATES", 300)
+    monkeypatch.setattr(vector_search, "BLOCK_BYTES", 300 * 64)
+    monkeypatch.setattr(vector_search, "SCORED", 70)
     monkeypatch.setattr(vector_search, "QUERIES", 20)
     draw = np.random.default_rng(5)
     vectors = draw.integers(-3, 4, (1000, 8)).astype(float)
@@ -24,3 +25,17 @@ def test_against_all_products(spark, monkeypatch):
         expected += [(i, n, int(ids[j]), score[j]) for n, j in enumerate(order, 1)]
     assert sorted(got) == sorted(expected)
     assert vector_search.top_k(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_search_stops_early_with_the_same_results(monkeypatch):
+    draw = np.random.default_rng(8)
+    vectors = draw.normal(size=(20_000, 3)) ** 3
+    own, scored = np.arange(0, 20_000, 1000), []
+    keep = vector_search._keep_best
+    monkeypatch.setattr(vector_search, "_keep_best", lambda *a: (scored.append(len(a[4])), keep(*a)))
+    got = vector_search.threshold_search(own, vectors[own], np.arange(20_000), vectors, 5)
+    assert sum(scored) < 10_000
+    for q, best in zip(own, got):
+        score = vectors @ vectors[q]
+        score[q] = -np.inf
+        assert [i for _, i in best] == np.argsort(-score, kind="stable")[:5].tolist()
