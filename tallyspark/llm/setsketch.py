@@ -158,9 +158,12 @@ def _sides(pairs: DataFrame, facts: DataFrame, columns: list[str]) -> DataFrame:
     return pairs
 
 
-def _links(pairs: DataFrame, facts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` that are similar enough: likely by their registers, then confirmed on the full sets."""
-    likely = _sides(pairs, facts, ["keys", "n"]).where(_likely(*map(F.col, ("a_keys", "b_keys", "a_n", "b_n")), percent / 100))
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` that are similar enough: likely by their registers, then confirmed on the full sets.
+
+    ``pairs`` has the ends' ``keys`` and ``n`` too, prefixed by ``a_`` and ``b_``.
+    """
+    likely = pairs.where(_likely(*map(F.col, ("a_keys", "b_keys", "a_n", "b_n")), percent / 100))
     both = _sides(likely.select("a", "b", "a_n", "b_n"), sets, ["shingles"])
     shared = both.select("a", "b", (F.col("a_n") + F.col("b_n")).alias("n"), F.size(F.array_intersect("a_shingles", "b_shingles")).alias("shared"))
     return shared.where(_reaches(F.col("shared"), F.col("n") - F.col("shared"), percent)).select("a", "b").checkpoint()
@@ -193,7 +196,7 @@ def _outside_pairs(shared: DataFrame, facts: DataFrame, components: DataFrame, p
     first = F.array_intersect("a.keys", "b.keys")[0] == F.col("a.key")
     once = F.expr("a.component <> b.component AND (b.component = b.main OR a.node < b.node)")
     return a.join(b, (F.col("a.key") == F.col("b.key")) & once & _reaches(fewer, more, percent) & first).select(
-        F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+        F.col("a.node").alias("a"), F.col("b.node").alias("b"), *[F.col(f"{end}.{c}").alias(f"{end}_{c}") for end in "ab" for c in ("keys", "n")])
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -223,8 +226,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 85, id_col
     rows = shared.select("key", "node").join(facts.select("node", "met"), "node")
     middle = rows.groupBy("key").agg(F.max(F.struct("met", "node")).alias("m")).select("key", F.col("m.node").alias("a"))
     spokes = rows.join(middle, "key").where("a <> node").select("a", F.col("node").alias("b")).distinct()
-    links = _links(spokes, facts, sets, percent)
-    more = _links(_outside_pairs(shared, facts, connected_components(links), percent), facts, sets, percent)
+    links = _links(_sides(spokes, facts, ["keys", "n"]), sets, percent)
+    more = _links(_outside_pairs(shared, facts, connected_components(links), percent), sets, percent)
     groups = connected_components(links.unionByName(more))
 
     named = classes.select("node", "digest", "low").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
