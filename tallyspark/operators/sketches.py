@@ -29,3 +29,19 @@ def top_terms(tf: DataFrame, k: int = 100) -> DataFrame:
     """
     totals = tf.groupBy("term").agg(F.sum("freq").cast("bigint").alias("est_total"))
     return totals.orderBy(F.col("est_total").desc(), F.col("term").asc()).limit(k)
+
+
+#: Size of stored quantile sketches: ranks are off by about 0.2% of the values, however many sketches are merged.
+QUANTILE_SIZE = 1600
+
+
+def quantile_summaries(df: DataFrame, column: str, by: list[str]) -> DataFrame:
+    """``*by, n, summary``: one mergeable quantile sketch of a column of integers per group, to be stored."""
+    x = F.col(column).cast("bigint")
+    return df.where(x.isNotNull()).groupBy(*by).agg(F.count(x).alias("n"), F.kll_sketch_agg_bigint(x, F.lit(QUANTILE_SIZE)).alias("summary"))
+
+
+def merged_quantiles(summaries: DataFrame, by: list[str], shares: dict[str, float]) -> DataFrame:
+    """``*by, n`` and one column for each of ``shares``: quantiles of all values behind the summaries of a group."""
+    merged = summaries.groupBy(*by).agg(F.sum("n").alias("n"), F.kll_merge_agg_bigint("summary", F.lit(QUANTILE_SIZE)).alias("summary"))
+    return merged.select(*by, "n", *[F.kll_sketch_get_quantile_bigint("summary", F.lit(q)).alias(name) for name, q in shares.items()])

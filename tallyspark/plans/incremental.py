@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.text import base_name
 from tallyspark.operators import indexing
 from tallyspark.operators import weather as weather_ops
+from tallyspark.operators.ordering import number_rows
 from tallyspark.session import fix_rows
 from tallyspark.sources import epoch_log
 from tallyspark.sources.books import latest_pieces, latest_versions
@@ -30,6 +31,7 @@ DAILY_SCHEMA = "station string, obs_date string, temp int, month string"
 # calendar-day refresh reads only the months its batch touched.
 DAILY_LAYOUT = ("month",)
 CALENDAR_SCHEMA = "key string, value long"
+REGISTER_SCHEMA = "ordinal long, doc string, registered_at timestamp"
 # Touched calendar keys up to this many are broadcast when cutting the daily store down.
 KEYS_BROADCAST_ROWS = 1_000_000
 
@@ -193,3 +195,25 @@ def compact_calendar_store(spark: SparkSession, calendar_store: str) -> int | No
         "key").agg(F.max_by("value", "epoch").cast("bigint").alias("value"))
     epoch_log.snapshot(current, calendar_store, upto)
     return upto
+
+
+def register_documents(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -> bool:
+    """Number the documents of a batch of fetched files that the register doesn't know yet; False when already applied.
+
+    Batches come in order of ``fetched_at``. New documents go on from the last number by their first fetch, those of
+    one moment by name. A batch becomes visible as a whole, so a stop neither skips a number nor gives it twice.
+    """
+    if epoch_log.is_committed(spark, store, batch_id):
+        return False
+    known = registered_documents(spark, store)
+    first = batch.groupBy(base_name("path").alias("doc")).agg(F.min("fetched_at").alias("registered_at"))
+    last = known.agg(F.max("ordinal")).first()[0]
+    news = number_rows(first.join(known.select("doc"), "doc", "left_anti"), [F.asc("registered_at"), F.asc("doc")],
+                       name="ordinal", start=0 if last is None else last + 1, dtype="long")
+    epoch_log.append(news.select("ordinal", "doc", "registered_at"), store, batch_id)
+    return True
+
+
+def registered_documents(spark: SparkSession, store: str) -> DataFrame:
+    """``ordinal, doc, registered_at`` of every document registered so far."""
+    return epoch_log.read(spark, store, REGISTER_SCHEMA).select("ordinal", "doc", "registered_at")

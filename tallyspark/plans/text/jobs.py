@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.text import base_name
 from tallyspark.operators import indexing, search, search_log, sketches
-from tallyspark.plans import read_table
+from tallyspark.plans import incremental, read_table
 from tallyspark.session import fix_rows, fresh_folder
 from tallyspark.sources import books, epoch_log, index_text
 from tallyspark.sources.posting_writer import write_postings
@@ -399,3 +399,35 @@ def index_store_and_answer(spark: SparkSession, tables_dir: str, output: str | N
     words = search_log.command_words(log)
     words.join(tf.select("term").distinct(), "term", "left_anti").write.parquet(f"{folder}/missing")
     return search_log.answers(log, tf)
+
+
+def stored_index_answers(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Store the letter-tokenized index once and answer every logged total and share question from the store.
+
+    Below ``output`` (by default a new folder in the shared checkpoint folder) lie the ``index``, sorted by term, and the
+    ``lengths`` of its documents.
+    """
+    folder = output or fresh_folder(spark, "letter-index")
+    tf = _letters_tf(spark, tables_dir).select("term", "doc", F.col("freq").cast("bigint").alias("freq"))
+    epoch_log.write_version(tf.repartitionByRange("term", "doc").sortWithinPartitions("term", "doc"), f"{folder}/index")
+    stored = epoch_log.read_version(spark, f"{folder}/index", TF_SCHEMA)
+    epoch_log.write_version(search.document_lengths(stored), f"{folder}/lengths")
+    lengths = epoch_log.read_version(spark, f"{folder}/lengths", "doc string, total bigint")
+    return search_log.statistics_answers(_log(spark, tables_dir), stored, lengths)
+
+
+def document_register(spark: SparkSession, tables_dir: str, store: str | None = None, batches: int = 4) -> DataFrame:
+    """Documents numbered in the order in which they were first fetched; a number once given never changes.
+
+    The table is taken in ``batches`` by time of fetch, as a job that runs from time to time would meet it. ``store`` is
+    by default a new folder in the shared checkpoint folder.
+    """
+    store = store or fresh_folder(spark, "register")
+    files = read_table(spark, tables_dir, "book_files").select("path", "fetched_at")
+    moment = F.unix_micros("fetched_at")
+    cuts = files.agg(F.percentile_approx(moment, [i / batches for i in range(1, batches)])).first()[0] or []
+    bounds = [None, *sorted(set(cuts)), None]
+    for number, (after, upto) in enumerate(zip(bounds, bounds[1:])):
+        batch = files.where((F.lit(True) if after is None else moment > after) & (F.lit(True) if upto is None else moment <= upto))
+        incremental.register_documents(spark, store, batch, number)
+    return incremental.registered_documents(spark, store)

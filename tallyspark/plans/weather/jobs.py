@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.functions.weather import MISSING_TEMPERATURE
+from tallyspark.operators import sketches
 from tallyspark.operators import weather as ops
 from tallyspark.operators import stats as stat_ops
 from tallyspark.plans import read_table
@@ -210,3 +212,18 @@ def station_monthly_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return days.groupBy("station", F.substring("obs_date", 1, 6).alias("month")).agg(
         F.sum("n").cast("bigint").alias("n_obs"), F.count(F.lit(1)).alias("n_days"), F.min("low").alias("min_temp"),
         F.max("high").alias("max_temp"), F.avg("high").alias("mean_max"))
+
+
+def station_period_quantiles(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Median and outer deciles of each station's real readings for every month, every year and the whole record.
+
+    One summary per station and day is stored in ``output``, by default a new folder in the shared checkpoint
+    folder; all periods are answered from these.
+    """
+    output = output or fresh_folder(spark, "daily-quantiles")
+    readings = _obs(spark, tables_dir).where(F.col("temp") < MISSING_TEMPERATURE)
+    sketches.quantile_summaries(readings, "temp", ["station", "obs_date"]).write.parquet(output)
+    periods = F.array(F.substring("obs_date", 1, 6), F.substring("obs_date", 1, 4), F.lit("all"))
+    stored = spark.read.parquet(output).select("station", F.explode(periods).alias("period"), "n", "summary")
+    found = sketches.merged_quantiles(stored, ["station", "period"], {"p10": 0.1, "p50": 0.5, "p90": 0.9})
+    return found.select("station", "period", "n", *[F.col(c).cast("int").alias(c) for c in ("p10", "p50", "p90")])
