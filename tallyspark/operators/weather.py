@@ -143,3 +143,29 @@ def outlier_days(daily: DataFrame, deviations: float = 3.0) -> DataFrame:
                           F.avg("temp").over(month).alias("mean"), F.stddev_pop("temp").over(month).alias("sd"))
     off = F.col("temp") - F.col("mean")
     return judged.where(F.abs(off) > deviations * F.col("sd")).withColumn("deviation", off / F.col("sd"))
+
+
+def standing_readings(deliveries: DataFrame) -> DataFrame:
+    """``station, obs_date, obs_time, ingested_at, temp``: the latest delivery of each observation, ties to the higher reading."""
+    latest = F.max(F.struct("ingested_at", "temp")).alias("v")
+    return deliveries.groupBy("station", "obs_date", "obs_time").agg(latest).select("station", "obs_date", "obs_time", "v.*")
+
+
+def trends(daily: DataFrame) -> DataFrame:
+    """``station, n_days, trend, std_error``: change of a station's daily values a year, within the months of the year.
+
+    Days that don't exist are left out, and so are stations whose days leave nothing to estimate. A month of a station
+    has at most 31 days a year, so these groups stay small.
+    """
+    day = F.try_to_timestamp("obs_date", F.lit("yyyyMMdd"))
+    days = daily.where(F.col("obs_date").rlike(r"\A[0-9]{8}\z") & day.isNotNull()).select(
+        "station", F.substring("obs_date", 5, 2).alias("month"), F.substring("obs_date", 1, 4).cast("int").alias("t"), F.col("temp").alias("y"))
+    month, station = Window.partitionBy("station", "month"), Window.partitionBy("station")
+    apart = days.select("station", "month", *[(F.col(c) - F.avg(c).over(month)).alias(f"d{c}") for c in "ty"])
+    slope = F.sum(F.expr("dt * dy")).over(station) / F.nullif(F.sum(F.expr("dt * dt")).over(station), F.lit(0.0))
+    sums = apart.withColumn("trend", slope).groupBy("station").agg(
+        F.count(F.lit(1)).alias("n_days"), F.countDistinct("month").alias("m"), F.first("trend").alias("trend"),
+        F.sum(F.expr("power(dy - trend * dt, 2)")).alias("rest"), F.sum(F.expr("dt * dt")).alias("spread"))
+    error = F.sqrt(F.col("rest") / (F.col("n_days") - F.col("m") - 1) / F.col("spread"))
+    results = [F.when(F.abs(c) > 1e-6, c).otherwise(0.0).alias(name) for c, name in ((F.col("trend"), "trend"), (error, "std_error"))]
+    return sums.where("n_days > m + 1 AND spread > 1e-9").select("station", "n_days", *results)

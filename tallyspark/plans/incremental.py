@@ -27,6 +27,7 @@ from tallyspark.sources.weather import parse_weather
 VERSIONS_SCHEMA = "path string, fetched_at timestamp, version string, indexed_in long"
 POSTINGS_SCHEMA = "path string, version string, term string, freq long"
 DAILY_SCHEMA = "station string, obs_date string, temp int, month string"
+READINGS_SCHEMA = "station string, obs_date string, obs_time string, ingested_at timestamp, temp int, month string"
 # The daily store is laid out by calendar month (12 folders a batch, not 366 small ones), so a
 # calendar-day refresh reads only the months its batch touched.
 DAILY_LAYOUT = ("month",)
@@ -102,6 +103,28 @@ def apply_weather_batch(spark: SparkSession, store: str, batch: DataFrame, batch
     return True
 
 
+def apply_readings_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -> bool:
+    """Add one batch of raw weather lines to the store of observations; False if applied.
+
+    Every observation keeps its latest delivery, so a correction takes back the reading that it replaces.
+    """
+    if epoch_log.is_committed(spark, store, batch_id):
+        return False
+    latest = weather_ops.standing_readings(parse_weather(batch))
+    epoch_log.append(latest.withColumn("month", F.substring("obs_date", 5, 2)), store, batch_id, DAILY_LAYOUT)
+    return True
+
+
+def compact_readings_store(spark: SparkSession, store: str) -> int | None:
+    """Snapshot the latest delivery of every observation; see :func:`compact_daily_store`."""
+    upto = _last_epoch(spark, store)
+    if upto is None or epoch_log.covered_epochs(spark, store, upto) is not None:
+        return upto
+    current = weather_ops.standing_readings(epoch_log.read(spark, store, READINGS_SCHEMA).where(F.col("epoch") <= upto))
+    epoch_log.snapshot(current.withColumn("month", F.substring("obs_date", 5, 2)), store, upto, DAILY_LAYOUT)
+    return upto
+
+
 def last_applied_batch(spark: SparkSession, store: str) -> int | None:
     """The highest batch id merged into the daily store, or None when none is."""
     return _last_epoch(spark, store)
@@ -119,9 +142,11 @@ def current_daily_max(spark: SparkSession, store: str, months: list[str] | None
 
 
 def refresh_calendar_sums(spark: SparkSession, daily_store: str, calendar_store: str,
-                          changed: DataFrame, batch_id: int, station_chars: int = 10) -> bool:
+                          changed: DataFrame, batch_id: int, station_chars: int = 10, corrected: bool = False) -> bool:
     """Recompute the calendar-day sums touched by ``changed`` daily rows from the daily store.
 
+    With ``corrected`` that is a store of observations, of which only the latest deliveries count.
+
     Only keys whose days changed are recomputed: the store is read for the touched months only,
     and its rows are cut to the touched keys before the daily maximum is taken. Each refresh is
     an epoch of the calendar store, and a key's current value is the one of its latest epoch.
@@ -131,11 +156,11 @@ def refresh_calendar_sums(spark: SparkSession, daily_store: str, calendar_store:
     keys = weather_ops.calendar_day_key(changed, station_chars).select("key").distinct()
     # At most 12 calendar months: a bounded list, used to prune the store's month folders.
     months = [r.m for r in changed.select(F.substring("obs_date", 5, 2).alias("m")).distinct().collect()]
-    rows = epoch_log.read(spark, daily_store, DAILY_SCHEMA).where(F.col("month").isin(months))
+    rows = epoch_log.read(spark, daily_store, READINGS_SCHEMA if corrected else DAILY_SCHEMA).where(F.col("month").isin(months))
     key = F.concat(F.substring("station", 1, station_chars), F.lit("-"), F.substring("obs_date", 5, 4))
     touched = rows.withColumn("key", key).join(F.broadcast(keys) if keys.count() <= KEYS_BROADCAST_ROWS else keys,
                                                "key", "left_semi")
-    daily = touched.groupBy("station", "obs_date").agg(F.max("temp").alias("temp"))
+    daily = weather_ops.daily_max(weather_ops.standing_readings(touched) if corrected else touched)
     sums = weather_ops.calendar_day_sum(weather_ops.calendar_day_key(daily, station_chars))
     epoch_log.append(sums, calendar_store, batch_id)
     return True

@@ -227,3 +227,8 @@ def station_period_quantiles(spark: SparkSession, tables_dir: str, output: str |
     stored = spark.read.parquet(output).select("station", F.explode(periods).alias("period"), "n", "summary")
     found = sketches.merged_quantiles(stored, ["station", "period"], {"p10": 0.1, "p50": 0.5, "p90": 0.9})
     return found.select("station", "period", "n", *[F.col(c).cast("int").alias(c) for c in ("p10", "p50", "p90")])
+
+
+def station_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a station's daily maxima rise or fall over the years, with the seasons taken out."""
+    return ops.trends(ops.daily_max(_obs(spark, tables_dir).where(F.col("temp") < MISSING_TEMPERATURE)))
