@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 MIN_RECORD_LENGTH = 92
 MISSING_TEMPERATURE = 9999
-TEMPERATURE_PATTERN = "^[+-]?[0-9]+$"
+TEMPERATURE_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def line_body(record: Column | str) -> Column:
@@ -37,11 +37,14 @@ def is_valid_record(body: Column) -> Column:
     return (F.length(body) >= MIN_RECORD_LENGTH) & _temp_field(body).rlike(TEMPERATURE_PATTERN)
 
 
-def quarantine_reason(body: Column) -> Column:
-    """'short', 'bad_temp', 'sentinel', or null for a usable reading."""
-    temp_text = _temp_field(body)
+def quarantine_reason(record: Column) -> Column:
+    """'short', 'bad_temp', 'sentinel', or null for a usable reading.
+
+    Takes the record as delivered: a carriage return in the place of the last temperature character is a bad temperature.
+    """
+    temp_text = _temp_field(record)
     return (
-        F.when(F.length(body) < MIN_RECORD_LENGTH, F.lit("short"))
+        F.when(F.length(record) < MIN_RECORD_LENGTH, F.lit("short"))
         .when(~temp_text.rlike(TEMPERATURE_PATTERN), F.lit("bad_temp"))
         .when(temp_text.try_cast("int") == MISSING_TEMPERATURE, F.lit("sentinel"))
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.weather import MISSING_TEMPERATURE, line_body, quarantine_reason
+from tallyspark.functions.weather import MISSING_TEMPERATURE, quarantine_reason
 
 
 def _readings(obs: DataFrame, drop_missing: bool) -> DataFrame:
@@ -100,7 +100,7 @@ def quarantine_summary(raw: DataFrame) -> DataFrame:
     digits) and 'sentinel' (the 9999 missing value). Repeats are counted.
     """
     flagged = raw.select("source_file", "ingested_at",
-                         quarantine_reason(line_body("record")).alias("reason"))
+                         quarantine_reason(F.col("record")).alias("reason"))
     return flagged.where(F.col("reason").isNotNull()).groupBy("source_file", "reason").agg(
         F.count(F.lit(1)).alias("lines"), F.min("ingested_at").alias("first_ingested"),
         F.max("ingested_at").alias("last_ingested"))

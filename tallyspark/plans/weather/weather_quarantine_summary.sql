@@ -1,6 +1,6 @@
 -- Unusable weather lines by source file and reason.
 WITH raw AS (
-    SELECT CASE WHEN suffix(record, chr(13)) THEN left(record, length(record) - 1) ELSE record END AS b,
+    SELECT record AS b,
            source_file, ingested_at
     FROM weather_raw
 ),

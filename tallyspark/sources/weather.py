@@ -33,8 +33,7 @@ def parse_weather(raw: DataFrame, keep: tuple[str, ...] = ("ingested_at",)) -> D
 
 def quarantined_weather(raw: DataFrame) -> DataFrame:
     """Rows of ``raw`` that cannot be parsed, with a ``reason``: 'short' or 'bad_temp'."""
-    body = line_body("record")
-    return raw.where(~is_valid_record(body)).withColumn("reason", quarantine_reason(body))
+    return raw.where(~is_valid_record(line_body("record"))).withColumn("reason", quarantine_reason(F.col("record")))
 
 
 def read_weather_records(raw: DataFrame, strict: bool = True,

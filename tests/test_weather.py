@@ -159,3 +159,13 @@ def test_full_station_keys_keep_twins_apart(raw):
     day = ops.daily_max(src.read_weather_records(raw))
     got = {r.key: r.value for r in ops.calendar_day_sum(ops.calendar_day_key(day, 11)).collect()}
     assert got["02950099998-0229"] == 22 and got["02950099999-0229"] == 33
+
+
+def test_carriage_return_in_place_of_a_digit(spark):
+    """Made-up lines that end within or right behind the temperature."""
+    start = "0" * 87
+    rows = [(start + "+012\r", "bad_temp"), (start + "+012", "short"), (start + "+0123\r", None), (start + "+012\r1", "bad_temp"), (start + "+9999", None)]
+    raw = spark.createDataFrame([(line, "f", None) for line, _ in rows], "record string, source_file string, ingested_at timestamp")
+    found = {r["record"]: r["reason"] for r in src.quarantined_weather(raw).collect()}
+    assert found == {line: reason for line, reason in rows if reason}
+    assert sorted(r["temp"] for r in src.parse_weather(raw).collect()) == [123, 9999]
