@@ -340,8 +340,8 @@ def query_log_replay(spark: SparkSession, tables_dir: str, output: str | None =
     and dumps on the letter index - the index each console command used. Columns:
     ``query_id, command, doc, term, value, total, pct, rank`` where ``value`` is the score,
     count or total the command reports. A dump is answered by one row per logged dump holding
-    the number of entries; with ``output`` the answers are written partitioned by command and the
-    dump lines themselves are written once, to ``<output>/dump_lines``.
+    the number of entries. The answers are written to ``<output>/answers``, partitioned by command, and the
+    dump lines themselves once to ``<output>/dump_lines``; ``output`` is by default a new folder in the shared checkpoint folder.
     """
     log = _log(spark, tables_dir)
     ascii_tf = term_frequencies_ascii(spark, tables_dir)
@@ -370,11 +370,10 @@ def query_log_replay(spark: SparkSession, tables_dir: str, output: str | None =
     answers = parts[0]
     for p in parts[1:]:
         answers = answers.unionByName(p)
-    if output is not None:
-        answers.write.mode("errorifexists").partitionBy("command").parquet(f"{output}/answers")
-        search.index_dump(letters).select("line").write.mode("errorifexists").text(f"{output}/dump_lines")
-        return spark.read.parquet(f"{output}/answers").select(*REPLAY_COLUMNS)
-    return answers
+    output = output or fresh_folder(spark, "answers")
+    answers.write.mode("errorifexists").partitionBy("command").parquet(f"{output}/answers")
+    search.index_dump(letters).select("line").write.mode("errorifexists").text(f"{output}/dump_lines")
+    return spark.read.parquet(f"{output}/answers").select(*REPLAY_COLUMNS)
 
 
 def store_ascii_index(spark: SparkSession, tables_dir: str, output: str, replace: bool = False) -> DataFrame:

@@ -35,18 +35,17 @@ def weather_ingest(spark: SparkSession, tables_dir: str, strict: bool = False,
                    output: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Typed observations of every valid line; invalid lines are set aside.
 
-    ``strict=True`` fails the job on the first invalid line. In lenient mode, ``quarantine``
-    receives the invalid lines with a reason. With ``output`` the typed table is written as
-    Parquet (an existing table is refused) and read back.
+    ``strict=True`` fails the job on the first invalid line. In lenient mode, ``quarantine`` (default
+    ``<output>_quarantine``) receives the invalid lines with a reason. The typed table is written to ``output`` as
+    Parquet, by default to a new folder in the shared checkpoint folder (an existing table is refused), and read back.
     """
+    output = output or fresh_folder(spark, "observations")
     raw = _raw(spark, tables_dir)
     obs = src.read_weather_records(raw, strict=strict)
-    if quarantine is not None and not strict:
-        src.quarantined_weather(raw).write.mode("errorifexists").parquet(quarantine)
-    if output is not None:
-        obs.write.mode("errorifexists").parquet(output)
-        return spark.read.parquet(output)
-    return obs
+    if not strict:
+        src.quarantined_weather(raw).write.mode("errorifexists").parquet(quarantine or output.rstrip("/") + "_quarantine")
+    obs.write.mode("errorifexists").parquet(output)
+    return spark.read.parquet(output)
 
 
 def daily_max(spark: SparkSession, tables_dir: str) -> DataFrame:
