@@ -7,6 +7,8 @@ anything crosses the network; no station ever has to fit in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -169,3 +171,67 @@ def trends(daily: DataFrame) -> DataFrame:
     error = F.sqrt(F.col("rest") / (F.col("n_days") - F.col("m") - 1) / F.col("spread"))
     results = [F.when(F.abs(c) > 1e-6, c).otherwise(0.0).alias(name) for c, name in ((F.col("trend"), "trend"), (error, "std_error"))]
     return sums.where("n_days > m + 1 AND spread > 1e-9").select("station", "n_days", *results)
+
+
+def daily_history(deliveries: DataFrame) -> DataFrame:
+    """``station, obs_date, valid_from, valid_to, temp``: every value a day's highest standing reading has had, and when.
+
+    A reading stands from its delivery until its observation (station, date and time) is delivered again. Readings that
+    still stand enter a running maximum; a replaced one is repeated for each moment of the day at which it stood.
+    """
+    day = Window.partitionBy("station", "obs_date")
+    once = deliveries.groupBy("station", "obs_date", "obs_time", "ingested_at").agg(F.max("temp").alias("temp"))
+    numbered = once.withColumn("moment", F.dense_rank().over(day.orderBy("ingested_at")))
+    same = Window.partitionBy("station", "obs_date", "obs_time").orderBy("moment")
+    until = numbered.withColumn("until", F.lead("moment").over(same))
+    stood = until.select("*", F.explode(F.sequence("moment", F.coalesce(F.col("until") - 1, F.col("moment")))).alias("at"))
+    moments = stood.groupBy("station", "obs_date", "at").agg(
+        F.max(F.when(F.col("at") == F.col("moment"), F.col("ingested_at"))).alias("valid_from"),
+        F.max(F.when(F.col("until").isNull(), F.col("temp"))).alias("lasting"),
+        F.max(F.when(F.col("until").isNotNull(), F.col("temp"))).alias("replaced"))
+    in_order = day.orderBy("valid_from")
+    values = moments.withColumn("temp", F.greatest(F.max("lasting").over(in_order), "replaced"))
+    changes = values.withColumn("before", F.lag("temp").over(in_order)).where("before IS NULL OR before <> temp")
+    return changes.select("station", "obs_date", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"), "temp")
+
+
+# The seasons enter as whole thousandths, so that a day's own reading can be taken out of a sum without a trace.
+_SEASON_UNIT = 1000
+# Days' worth of evidence against any seasonal swing; keeps the fit defined for stations with very few days.
+_SEASON_PRIOR = 1.0
+
+
+def seasonal_estimates(daily: DataFrame) -> DataFrame:
+    """``station, day, temp, estimate`` for every day from a station's first to its last in ``daily`` (station, obs_date, temp).
+
+    The estimate is read from a yearly wave fitted to all other days of the station; ``temp`` is null on days without a
+    value. Dates that don't exist are left out, and so are stations with a single day. Only sums per station are needed
+    for the fit, so it is one aggregate however long the record is.
+    """
+    date = F.to_date(F.try_to_timestamp("obs_date", F.lit("yyyyMMdd")))
+    known = daily.where(F.col("obs_date").rlike(r"\A[0-9]{8}\z")).select("station", date.alias("day"), "temp").where("day IS NOT NULL")
+
+    def terms(days: DataFrame) -> DataFrame:
+        turn = F.dayofyear("day") * (2 * math.pi / 365.25)
+        wave = days.withColumns({"c": F.round(F.cos(turn) * _SEASON_UNIT).cast("bigint"), "s": F.round(F.sin(turn) * _SEASON_UNIT).cast("bigint")})
+        y = F.col("temp").cast("bigint")
+        parts = {"n": F.lit(1), "c": F.col("c"), "s": F.col("s"), "cc": F.expr("c * c"), "cs": F.expr("c * s"), "ss": F.expr("s * s"),
+                 "y": y, "cy": y * F.col("c"), "sy": y * F.col("s")}
+        return wave.select("station", "day", "temp", "c", "s", F.struct(*[v.alias(k) for k, v in parts.items()]).alias("own"))
+
+    names = {"n": 1, "c": 1, "s": 1, "cc": 2, "cs": 2, "ss": 2, "y": 0, "cy": 1, "sy": 1}
+    totals = terms(known).groupBy("station").agg(F.min("day").alias("first"), F.max("day").alias("last"),
+                                                 *[F.sum(f"own.{k}").alias(f"all_{k}") for k in names]).where("all_n > 1")
+    grid = totals.select("station", F.explode(F.sequence("first", "last")).alias("day"))
+    rows = terms(grid.join(known, ["station", "day"], "left")).join(totals, "station")
+    # What is left of each sum without the day itself, in units of one.
+    left = {k: (F.col(f"all_{k}") - F.when(F.col("temp").isNotNull(), F.col(f"own.{k}")).otherwise(0)).cast("double")
+            / float(_SEASON_UNIT ** (power if k != "n" else 0)) for k, power in names.items()}
+    sums = rows.select("station", "day", "temp", (F.col("c") / _SEASON_UNIT).alias("x"), (F.col("s") / _SEASON_UNIT).alias("z"),
+                       *[v.alias(f"s_{k}") for k, v in left.items()])
+    # Spreads around the means give the two slopes; the level follows from them.
+    around = sums.select("*", *[F.expr(e).alias(name) for name, e in {
+        "xx": f"s_cc - s_c * s_c / s_n + {_SEASON_PRIOR}", "zz": f"s_ss - s_s * s_s / s_n + {_SEASON_PRIOR}",
+        "xz": "s_cs - s_c * s_s / s_n", "xy": "s_cy - s_c * s_y / s_n", "zy": "s_sy - s_s * s_y / s_n"}.items()])
+    estimate = F.expr("s_y / s_n + ((x - s_c / s_n) * (xy * zz - zy * xz) + (z - s_s / s_n) * (zy * xx - xy * xz)) / (xx * zz - xz * xz)")
+    return around.select("station", "day", "temp", estimate.alias("estimate"))

@@ -231,3 +231,13 @@ def station_period_quantiles(spark: SparkSession, tables_dir: str, output: str |
 def station_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether a station's daily maxima rise or fall over the years, with the seasons taken out."""
     return ops.trends(ops.daily_max(_obs(spark, tables_dir).where(F.col("temp") < MISSING_TEMPERATURE)))
+
+
+def daily_max_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that a station's daily maximum has had and when it held, so that past roll-ups can be reproduced."""
+    return ops.daily_history(src.parse_weather(_raw(spark, tables_dir)))
+
+
+def missing_day_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily maxima with an estimate for every day, to fill the gaps that lower a station's calendar-day sums."""
+    return ops.seasonal_estimates(ops.daily_max(_obs(spark, tables_dir).where(F.col("temp") < MISSING_TEMPERATURE)))
