@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from tallyspark.functions.text import (
     ASCII_TERM_DROP,
     ascii_lower_tokens,
+    ascii_place_tokens,
     drop_joint,
     letter_piece_split,
     letter_terms,
     query_words,
+    text_pieces,
 )
 from tallyspark.operators.ordering import number_rows
+from tallyspark.sources.books import PIECE_CHARS
 
 
 def query_frame(spark: SparkSession, query: str | Sequence[str]) -> DataFrame:
@@ -186,3 +189,23 @@ def document_keywords(tf: DataFrame, k: int = 10) -> DataFrame:
     scored = tf.join(n_docs, "term").select("doc", "term", "freq", "n_docs", score.alias("score")).where("score > 0")
     best = Window.partitionBy("doc").orderBy(F.round(F.ln("score"), 10).desc(), "term")
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+
+def next_terms(texts: DataFrame, k: int = 5, piece_chars: int = PIECE_CHARS) -> DataFrame:
+    """``term, next_term, occurrences, share, rank``: the ``k`` terms that most often follow each term.
+
+    ``texts`` has whole files (``content``). A token without letters keeps its place, so the terms around it are no
+    neighbours. Long texts are cut into pieces that each take along the first token of the next one.
+    """
+    clean = F.array_join(ascii_place_tokens("content"), " ")
+    pieces = texts.select(text_pieces(clean, piece_chars).alias("own"))
+    beside = pieces.select(F.explode(F.arrays_zip("own", F.slice("own", 2, F.size("own")).alias("next"))).alias("p"))
+    ahead = F.regexp_extract(F.coalesce("p.next", F.lit("")), "^ ([^ ]+)", 1)
+    tokens = beside.select(F.array_remove(F.split(F.concat_ws(" ", "p.own", ahead), " "), "").alias("a"))
+    zipped = tokens.select("a", F.slice("a", 2, F.size("a")).alias("b")).select(F.explode(F.arrays_zip("a", "b")).alias("t"))
+    pairs = zipped.select(*[F.replace(f"t.{c}", F.lit("0"), F.lit("")).alias(n) for c, n in (("a", "term"), ("b", "next_term"))])
+    counts = pairs.where("term <> '' AND next_term <> ''").groupBy("term", "next_term").agg(F.count(F.lit(1)).alias("occurrences"))
+    totals = counts.groupBy("term").agg(F.sum("occurrences").alias("total"))
+    rank = F.row_number().over(Window.partitionBy("term").orderBy(F.desc("occurrences"), F.asc("next_term")))
+    return counts.withColumn("rank", rank).where(F.col("rank") <= k).join(totals, "term").select(
+        "term", "next_term", "occurrences", (F.col("occurrences") / F.col("total")).alias("share"), "rank")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import base_name
-from tallyspark.operators import indexing, search, search_log, sketches
+from tallyspark.operators import indexing, positions, search, search_log, sketches
 from tallyspark.plans import incremental, read_table
 from tallyspark.session import fix_rows, fresh_folder
 from tallyspark.sources import books, epoch_log, index_text
@@ -303,9 +303,38 @@ def search_log_doc_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_log.doc_shares(_log(spark, tables_dir), _letters_tf(spark, tables_dir))
 
 
-def phrase_search_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every logged search of several words answered as a phrase: the words side by side and in order."""
-    return search_log.phrase_results(_log(spark, tables_dir), books.latest_texts(read_table(spark, tables_dir, "book_files")))
+def store_word_places(spark: SparkSession, tables_dir: str, output: str) -> tuple[DataFrame, DataFrame]:
+    """Store the corpus as tokens and as places of terms, sorted by term, below ``output``; both tables as read back."""
+    pieces = books.path_pieces(read_table(spark, tables_dir, "book_files"))
+    epoch_log.write_version(positions.token_pieces(pieces), f"{output}/texts")
+    texts = epoch_log.read_version(spark, f"{output}/texts", positions.TEXTS_SCHEMA)
+    places = positions.term_places(texts).repartitionByRange("term", "path").sortWithinPartitions("term", "path", "piece")
+    epoch_log.write_version(places, f"{output}/places")
+    return texts, epoch_log.read_version(spark, f"{output}/places", positions.PLACES_SCHEMA)
+
+
+def phrase_search_log(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Every logged search of several words answered as a phrase: the words side by side and in order.
+
+    Answers come from stored word places (see :func:`store_word_places`), by default in a new folder in the shared
+    checkpoint folder.
+    """
+    texts, places = store_word_places(spark, tables_dir, output or fresh_folder(spark, "word-places"))
+    return positions.phrase_results(_log(spark, tables_dir), places, positions.piece_starts(texts))
+
+
+def search_result_pages(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Every logged search with its ten best books, each with the passage that best shows the words searched for.
+
+    Like :func:`phrase_search_log`, it answers from stored word places.
+    """
+    texts, places = store_word_places(spark, tables_dir, output or fresh_folder(spark, "word-places"))
+    return positions.result_pages(_log(spark, tables_dir), texts, places)
+
+
+def next_word_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five words that most often follow each word of the corpus, to complete searches while they are typed."""
+    return search.next_terms(books.latest_texts(read_table(spark, tables_dir, "book_files")))
 
 
 def search_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -96,7 +96,12 @@ def _latest_places(placed: DataFrame) -> DataFrame:
 
 
 def corpus_docs(book_files: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
-    """``doc, piece, text``: the latest content of every path, named by base name, in pieces.
+    """``doc, piece, text``: the latest content of every path, named by base name, in pieces."""
+    return path_pieces(book_files, piece_chars).select(base_name("path").alias("doc"), "piece", "text")
+
+
+def path_pieces(book_files: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
+    """``path, piece, text``: the latest content of every path, in pieces.
 
     Of a table read from Parquet files, the row to keep is chosen by its place in the files, so every text is read
     once and only places are compared; of rows fetched at the same time the last one stays. Other tables go through
@@ -104,11 +109,11 @@ def corpus_docs(book_files: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFr
     """
     placed = _placed(book_files)
     if placed is None:
-        return latest_pieces(book_files, piece_chars).select(base_name("path").alias("doc"), "piece", "text")
+        return latest_pieces(book_files, piece_chars).select("path", "piece", "text")
     pieces = placed.join(_latest_places(placed), ["file", "row"], "left_semi").select(
-        base_name("path").alias("doc"), F.posexplode(text_pieces("content", piece_chars)).alias("piece", "text"))
+        "path", F.posexplode(text_pieces("content", piece_chars)).alias("piece", "text"))
     cores = book_files.sparkSession.sparkContext.defaultParallelism
-    return pieces.repartition(2 * cores, "doc", "piece") if placed.rdd.getNumPartitions() < cores else pieces
+    return pieces.repartition(2 * cores, "path", "piece") if placed.rdd.getNumPartitions() < cores else pieces
 
 
 def _file_system(root: str):

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tallyspark.operators import search, search_log, stats, weather
+from tallyspark.operators import positions, search, search_log, stats, weather
 from tallyspark.plans.text import jobs
 
 LOG = "query_id long, session_id long, asked_at timestamp, command string, query_text string, doc_target string"
@@ -20,7 +20,8 @@ def test_phrases_overlap_and_keep_the_place_of_tokens_without_letters(spark):
     texts = spark.createDataFrame([("/x/one", "Da da, da\nda 7 ro"), ("/y/one", "da da"), ("/y/two", "ro"), ("/y/none", "")],
                                   "path string, content string")
     log = _log(spark, ["da da", " da  da da ", "da ro", "Da da", "ro", None, "da da"])
-    found = {tuple(r) for r in search_log.phrase_results(log, texts).collect()}
+    stored = positions.token_pieces(texts.select("path", F.lit(0).alias("piece"), F.col("content").alias("text")))
+    found = {tuple(r) for r in positions.phrase_results(log, positions.term_places(stored), positions.piece_starts(stored)).collect()}
     assert found == {(0, "one", 4, 1), (6, "one", 4, 1), (1, "one", 2, 1)}
 
 
