@@ -198,7 +198,7 @@ def next_terms(texts: DataFrame, k: int = 5, piece_chars: int = PIECE_CHARS) ->
     neighbours. Long texts are cut into pieces that each take along the first token of the next one.
     """
     clean = F.array_join(ascii_place_tokens("content"), " ")
-    pieces = texts.select(text_pieces(clean, piece_chars).alias("own"))
+    pieces = texts.select(clean.alias("clean")).select(text_pieces("clean", piece_chars).alias("own"))
     beside = pieces.select(F.explode(F.arrays_zip("own", F.slice("own", 2, F.size("own")).alias("next"))).alias("p"))
     ahead = F.regexp_extract(F.coalesce("p.next", F.lit("")), "^ ([^ ]+)", 1)
     tokens = beside.select(F.array_remove(F.split(F.concat_ws(" ", "p.own", ahead), " "), "").alias("a"))
