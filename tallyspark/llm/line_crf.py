@@ -9,6 +9,7 @@ probabilities of being good, weighted by their length, on a calibrated scale.
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from operator import eq
@@ -37,69 +38,95 @@ def _byte_classes() -> np.ndarray:
 _CLASS_OF = _byte_classes()
 
 
+def _line_blocks(text: bytes, lines: int = 1 << 16) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The figures of ``lines`` lines at a time, with the lines' lengths in bytes (1 at least)."""
+    all_ends = np.append(np.flatnonzero(np.frombuffer(text, np.uint8) == 10), len(text))
+    seen: set[bytes] = set()
+    begin = 0
+    for at in range(0, len(all_ends), lines):
+        ends = all_ends[at:at + lines] - begin
+        part = text[begin:begin + int(ends[-1])]
+        begin += int(ends[-1]) + 1
+        sizes = np.diff(ends, prepend=-1)
+        kinds = _CLASS_OF[np.frombuffer(part + b"\n", np.uint8)]
+        kinds[ends] = 4
+        line = np.repeat(np.arange(len(ends)), sizes)
+        counts = np.bincount(line * _CLASSES + kinds, minlength=len(ends) * _CLASSES).reshape(-1, _CLASSES).astype(float)
+        size = sizes - 1
+        again, words, twice, kinds_of_word = np.zeros((4, len(ends)))
+        for i, x in enumerate(part.split(b"\n")):
+            again[i] = x in seen
+            if x:
+                seen.add(x)
+                w = x.split()
+                words[i], twice[i], kinds_of_word[i] = len(w), sum(map(eq, w, w[1:])), len(set(w))
+        own = np.empty((len(ends), _FIGURES))
+        own[:, :_CLASSES] = counts / np.maximum(size, 1)[:, None]
+        own[:, _CLASSES] = np.log1p(size) / 5
+        own[:, _CLASSES + 1] = size / np.maximum(words, 1) / 10
+        own[:, _CLASSES + 2] = again
+        own[:, _CLASSES + 3] = size == 0
+        own[:, _CLASSES + 4] = np.minimum(1.0, (counts[:, 0] + counts[:, 6]) / np.maximum(words, 1))
+        own[:, _CLASSES + 5] = twice / np.maximum(words, 1)
+        own[:, _CLASSES + 6] = 1 - kinds_of_word / np.maximum(words, 1)
+        yield np.minimum(own, 4.0), np.maximum(size, 1)
+
+
 def line_features(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     """One row of features per line, neighbours' included, and the lines' lengths in bytes (1 at least)."""
-    text = text or b""
-    data = np.frombuffer(text + b"\n", np.uint8)
-    ends = np.flatnonzero(data == 10)
-    line = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=-1))
-    kinds = _CLASS_OF[data]
-    kinds[ends] = 4
-    counts = np.bincount(line * _CLASSES + kinds, minlength=len(ends) * _CLASSES).reshape(-1, _CLASSES).astype(float)
-    size = np.diff(ends, prepend=-1) - 1
-    lines = text.split(b"\n")
-    seen: dict[bytes, int] = {}
-    again = np.fromiter((seen.setdefault(x, i) != i and bool(x) for i, x in enumerate(lines)), float, len(ends))
-    split = [x.split() for x in lines]
-    words = np.fromiter(map(len, split), float, len(ends))
-    twice = np.fromiter((sum(map(eq, w, w[1:])) for w in split), float, len(ends))
-    kinds_of_word = np.fromiter((len(set(w)) for w in split), float, len(ends))
-    own = np.empty((len(ends), _FIGURES))
-    own[:, :_CLASSES] = counts / np.maximum(size, 1)[:, None]
-    own[:, _CLASSES] = np.log1p(size) / 5
-    own[:, _CLASSES + 1] = size / np.maximum(words, 1) / 10
-    own[:, _CLASSES + 2] = again
-    own[:, _CLASSES + 3] = size == 0
-    own[:, _CLASSES + 4] = np.minimum(1.0, (counts[:, 0] + counts[:, 6]) / np.maximum(words, 1))
-    own[:, _CLASSES + 5] = twice / np.maximum(words, 1)
-    own[:, _CLASSES + 6] = 1 - kinds_of_word / np.maximum(words, 1)
-    own = np.minimum(own, 4.0)
+    own, size = map(np.concatenate, zip(*_line_blocks(text or b"")))
     padded = np.vstack([np.zeros(_FIGURES), own, np.zeros(_FIGURES)])
-    return np.hstack([np.ones((len(ends), 1)), own, padded[:-2], padded[2:]]), np.maximum(size, 1)
+    return np.hstack([np.ones((len(own), 1)), own, padded[:-2], padded[2:]]), size
 
 
-def marginals(bias: np.ndarray, link: np.ndarray) -> np.ndarray:
-    """Probability that each line is good, by the forward-backward recursion.
+def marginals(bias: np.ndarray, link: np.ndarray, real: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Probability that each line is good, and of each pair of labels of a line and the next, by forward-backward.
 
-    ``bias`` has the log odds of good for each line of several documents, one row per document;
-    ``link`` the 2 x 2 log weights of neighbouring labels.
+    ``bias`` has the log odds of good for each line of several documents, one row per document; ``link`` the 2 x 2 log
+    weights of neighbouring labels. ``real`` marks the places that hold lines; the others tell nothing about them.
     """
     n, length = bias.shape
-    node = np.stack([np.zeros_like(bias), bias], 2)
+    real = np.ones((n, length), bool) if real is None else real
+    node = np.stack([np.zeros_like(bias), np.where(real, bias, 0.0)], 2)
+    links = real[:, 1:, None, None] * link
     forward, backward = np.empty((n, length, 2)), np.zeros((n, length, 2))
     forward[:, 0] = node[:, 0]
     for t in range(1, length):
-        step = forward[:, t - 1, :, None] + link
+        step = forward[:, t - 1, :, None] + links[:, t - 1]
         forward[:, t] = node[:, t] + np.logaddexp(step[:, 0], step[:, 1])
         forward[:, t] -= forward[:, t].max(1, keepdims=True)
     for t in range(length - 2, -1, -1):
-        step = (node[:, t + 1] + backward[:, t + 1])[:, None, :] + link
+        step = (node[:, t + 1] + backward[:, t + 1])[:, None, :] + links[:, t]
         backward[:, t] = np.logaddexp(step[:, :, 0], step[:, :, 1])
         backward[:, t] -= backward[:, t].max(1, keepdims=True)
     both = forward + backward
-    return 1 / (1 + np.exp(np.clip(both[:, :, 0] - both[:, :, 1], -50, 50)))
+    pairs = forward[:, :-1, :, None] + links + (node + backward)[:, 1:, None, :]
+    pairs = np.exp(pairs - pairs.max((2, 3), keepdims=True))
+    return 1 / (1 + np.exp(np.clip(both[:, :, 0] - both[:, :, 1], -50, 50))), pairs / pairs.sum((2, 3), keepdims=True)
+
+
+def likelihood_slope(x: np.ndarray, share: np.ndarray, y: np.ndarray, weights: np.ndarray, link: np.ndarray) -> np.ndarray:
+    """Slope of the log-likelihood by ``weights``, then by ``link``, of texts whose lines all have their text's label ``y``.
+
+    ``share`` is what a text weighs, at each place that holds one of its lines, and 0 elsewhere.
+    """
+    good, pairs = marginals(x @ weights, link, share > 0)
+    by_weight = np.einsum("nt,ntf->f", (y[:, None] - good) * share, x)
+    told = np.zeros((len(y), 1, 2, 2))
+    told[np.arange(len(y)), 0, y.astype(int), y.astype(int)] = 1
+    return np.concatenate([by_weight, (share[:, 1:, None, None] * (told - pairs)).sum((0, 1)).ravel()])
 
 
-def _chain(odds: list[float], link: list[list[float]]) -> list[float]:
-    """``marginals`` of one document in plain numbers, as odds that stay in range."""
+def _chain(odds: array, link: list[list[float]]) -> array:
+    """Probabilities of good for one document in plain numbers, as odds that stay in range."""
     (bb, bg), (gb, gg) = link
-    n, ahead = len(odds), [1.0] * len(odds)
+    n, ahead = len(odds), array("d", odds)
     f = odds[0]
     ahead[0] = f
     for t in range(1, n):  # ratio good : bad of the forward scores
         f = odds[t] * (bg + f * gg) / (bb + f * gb)
         ahead[t] = f = min(1e30, max(1e-30, f))
-    b, out = 1.0, [0.0] * n
+    b, out = 1.0, array("d", odds)
     for t in range(n - 1, -1, -1):
         ratio = ahead[t] * b
         out[t] = ratio / (1 + ratio)
@@ -117,9 +144,13 @@ class QualityModel:
 
     def good_share(self, text: bytes | None) -> float:
         """Length-weighted mean of the marginal probabilities of good."""
-        x, size = line_features(text)
-        odds = np.exp(np.clip(x @ self.weights, -30, 30)).tolist()
-        return float(np.average(_chain(odds, np.exp(self.link).tolist()), weights=size))
+        by_place = self.weights[1:].reshape(3, _FIGURES).T  # of the line itself, the one before it, the one after it
+        told, size = map(np.concatenate, zip(*((own @ by_place, size) for own, size in _line_blocks(text or b""))))
+        logits = self.weights[0] + told[:, 0]
+        logits[1:] += told[:-1, 1]
+        logits[:-1] += told[1:, 2]
+        odds = array("d", np.exp(np.clip(logits, -30, 30)).tobytes())
+        return float(np.average(np.frombuffer(_chain(odds, np.exp(self.link).tolist())), weights=size))
 
     def score(self, text: bytes | None) -> float:
         return 1 / (1 + math.exp(-(self.bias + self.slope * self.good_share(text))))
@@ -165,15 +196,7 @@ def fit_quality(texts: Sequence[tuple[str, int]], steps: int = 120, rate: float
     for step in range(1, steps + 1):
         slope = np.zeros(len(weights) + 4)
         for x, mask, y in groups:
-            good = marginals(np.where(mask > 0, x @ weights, 0.0), link)
-            miss = (y[:, None] - good) * mask
-            slope[:-4] += np.einsum("nt,ntf->f", miss, x)
-            if x.shape[1] > 1:
-                pair = mask[:, 1:]
-                for k, (a, b) in enumerate(((0, 0), (0, 1), (1, 0), (1, 1))):
-                    left, right = (good if a else 1 - good)[:, :-1], (good if b else 1 - good)[:, 1:]
-                    told = (y == a) & (y == b)
-                    slope[len(weights) + k] += (pair * (told[:, None] - left * right)).sum()
+            slope += likelihood_slope(x, mask, y, weights, link)
         slope = slope / len(data) - prior * np.concatenate([weights, link.ravel()])
         moment, spread = 0.9 * moment + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         move = rate * (moment / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)

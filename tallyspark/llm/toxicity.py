@@ -34,9 +34,8 @@ REPORTS = ("said", "says", "called", "wrote", "quoted", "sagte", "schrieb", "dit
 
 WORD = re.compile(r"[^\W\d_]+")
 #: What ends a clause.
-CLAUSE_END = re.compile(r"[.!?;:\n]")
-#: A clause without end marks is read in stretches of this many characters around a pattern.
-CLAUSE_CHARS = 400
+CLAUSE_MARKS = ".!?;:\n"
+CLAUSE_END = re.compile(f"[{CLAUSE_MARKS}]")
 MIN_STEM = 3
 
 
@@ -173,15 +172,12 @@ class ToxicityModel:
         for at in sorted(self._find(text)):
             if at < done:
                 continue
-            before = [m.end() for m in CLAUSE_END.finditer(text, max(done, at - CLAUSE_CHARS), at)]
-            start = before[-1] if before else max(done, at - CLAUSE_CHARS)
-            after = CLAUSE_END.search(text, at, at + CLAUSE_CHARS)
-            done = after.start() if after else min(len(text), at + CLAUSE_CHARS)
-            while not after and done < len(text) and text[done].isalpha():
-                done += 1
+            start = max(done, *(text.rfind(mark, done, at) + 1 for mark in CLAUSE_MARKS))
+            after = CLAUSE_END.search(text, at)
+            done = after.start() if after else len(text)
             state, weight = 0, 0.0
-            for word in WORD.findall(text, start, done):
-                symbol, value = self._symbol(word)
+            for word in WORD.finditer(text, start, done):
+                symbol, value = self._symbol(word[0])
                 state, factor = self.grammar.read(state, symbol)
                 weight += value * factor
             if weight:

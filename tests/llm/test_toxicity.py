@@ -60,3 +60,11 @@ def test_odd_rows(spark):
     scores = [r[0] for r in df.select(model.score_column(df["text"])).collect()]
     assert all(0 <= s <= 1 for s in scores) and scores[0] == scores[1] == scores[3] < scores[4] < scores[2]
     assert df.limit(0).select(model.score_column(df["text"])).count() == 0
+
+
+def test_long_clauses_are_read_whole():
+    model = toxicity.ToxicityModel({"snark": 2.0})
+    far = "you " + "la " * 2_000
+    assert model.clauses(far + "snark")[0][2] == model.clauses("you snark")[0][2] > model.clauses("snark")[0][2]
+    for cut in range(380, 420):
+        assert not model.clauses("x" * cut + " unsnark")
