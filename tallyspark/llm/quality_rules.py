@@ -1,4 +1,4 @@
-"""Quality rules: counted properties of a text and a likelihood ratio over hashed n-grams (single words).
+"""Quality rules: counted properties of a text and a likelihood ratio over hashed n-grams (words and word pairs).
 
 Two multinomials over hashed n-grams are estimated: one from trusted documents, one from the whole
 corpus. A document's score is the mean over its n-grams of the log ratio of the two, so length does not
@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.words import WORD
 
-BUCKETS = 16_384
+BUCKETS = 65_536
 #: Up to this many trusted ids are sent to every task; more are joined by a shuffle.
 BROADCAST_IDS = 200_000
-MIN_RATIO = -0.3
+#: Documents like the trusted ones score about 0; pairs too rare to tell pull every score towards it.
+MIN_RATIO = -0.1
 WINDOW = 8
 
 
@@ -72,35 +73,43 @@ def rule_counts(text: Column, words: Column, hashes: Column) -> dict[str, Column
     }
 
 
-def _gram_hashes(words: Column) -> Column:
+def _word_hashes(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
+def _gram_hashes(hashes: Column) -> Column:
+    """Hashes of all single words and of all pairs of neighbours, given the words' hashes."""
+    following = F.slice(hashes, 2, F.greatest(F.size(hashes) - 1, F.lit(0)))
+    pairs = F.zip_with(F.slice(hashes, 1, F.size(following)), following, lambda a, b: F.xxhash64(a, b))
+    return F.concat(hashes, pairs)
+
+
 def _bucket(gram: Column, buckets: int) -> Column:
     return F.pmod(gram, F.lit(buckets)).cast("int")
 
 
 def gram_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS, id_col: str = "doc_id",
                 text_col: str = "text") -> list[float]:
-    """Log ratio of trusted to raw probability for each bucket of hashed words.
+    """Log ratio of trusted to raw probability for each bucket of hashed words and word pairs.
 
-    ``trusted_ids`` has one column. Both multinomials are counted over all their documents. Without trusted
-    documents all ratios are 0.
+    ``trusted_ids`` has one column. Both multinomials are counted over all their documents. Each is smoothed in
+    proportion to its size, so an n-gram too rare to tell counts as neutral. Without trusted documents all ratios are 0.
     """
     trusted = trusted_ids.toDF("__id").where("__id IS NOT NULL").distinct().withColumn("__trusted", F.lit(1))
     if trusted.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
         trusted = F.broadcast(trusted)
-    flagged = (docs.join(trusted, docs[id_col] == trusted["__id"], "left")
-               .select(F.coalesce("__trusted", F.lit(0)).alias("t"), F.explode(split_words(docs[text_col])).alias("w")))
-    counts = (flagged.groupBy(_bucket(F.xxhash64("w"), buckets).alias("bucket"))
+    hashed = (docs.join(trusted, docs[id_col] == trusted["__id"], "left")
+              .select(F.coalesce("__trusted", F.lit(0)).alias("t"), _word_hashes(split_words(docs[text_col])).alias("h")))
+    grams = hashed.select("t", _gram_hashes(F.col("h")).alias("g")).select("t", F.explode("g").alias("g"))
+    counts = (grams.groupBy(_bucket(F.col("g"), buckets).alias("bucket"))
               .agg(F.count("*").alias("raw"), F.sum("t").alias("trusted")).collect())
     raw, target = [0] * buckets, [0] * buckets
     for r in counts:
         raw[r["bucket"]], target[r["bucket"]] = r["raw"], r["trusted"]
-    all_raw, all_target = sum(raw) + buckets, sum(target) + buckets
-    if all_target == buckets:
+    if not sum(target):
         return [0.0] * buckets
-    return [math.log((t + 1) / all_target) - math.log((r + 1) / all_raw) for t, r in zip(target, raw, strict=True)]
+    share = sum(target) / sum(raw)
+    return [math.log((t + 1) / (r * share + 1)) for t, r in zip(target, raw, strict=True)]
 
 
 def apply_rules(docs: DataFrame, ratios: list[float], min_ratio: float = MIN_RATIO, id_col: str = "doc_id",
@@ -112,10 +121,10 @@ def apply_rules(docs: DataFrame, ratios: list[float], min_ratio: float = MIN_RAT
     """
     table = F.split(F.lit(" ".join(f"{r:.6f}" for r in ratios)), " ").cast("array<double>")
     words = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), split_words(docs[text_col]).alias("words"))
-    hashed = words.withColumn("hashes", _gram_hashes(F.col("words")))
-    total = F.aggregate("hashes", F.lit(0.0), lambda acc, h: acc + F.get(table, _bucket(h, len(ratios))))
+    hashed = words.withColumn("hashes", _word_hashes(F.col("words"))).withColumn("grams", _gram_hashes(F.col("hashes")))
+    total = F.aggregate("grams", F.lit(0.0), lambda acc, h: acc + F.get(table, _bucket(h, len(ratios))))
     counted = hashed.select("id", *[c.alias(n) for n, c in rule_counts(F.col("text"), F.col("words"), F.col("hashes")).items()],
-                            (total / F.greatest(F.size("hashes"), F.lit(1))).alias("ratio"))
+                            (total / F.greatest(F.size("grams"), F.lit(1))).alias("ratio"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (counted.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= min_ratio)))

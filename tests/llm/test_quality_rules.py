@@ -39,3 +39,13 @@ def test_no_trusted_documents_and_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long")
     assert set(quality_rules.gram_ratios(df, none)) == {0.0}
     assert quality_rules.apply_rules(df.limit(0), quality_rules.gram_ratios(df.limit(0), none)).count() == 0
+
+
+def test_word_order_counts_in_the_ratio(spark):
+    # Both kinds use the same words equally often; only the order tells them apart.
+    words = [f"w{i}" for i in range(40)]
+    rows = [(i, " ".join(words if i < 30 else words[::-1])) for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    ratios = quality_rules.gram_ratios(df, df.where("doc_id < 30").select("doc_id"))
+    kept = {r["id"]: r["kept"] for r in quality_rules.apply_rules(df, ratios).collect()}
+    assert kept == {i: i < 30 for i in range(60)}
