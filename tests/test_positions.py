@@ -86,3 +86,12 @@ def test_answers_from_stored_places_read_no_book_text(spark, data_root, tmp_path
     log = spark.read.parquet(f"{data_root}/sf0.001/search_log.parquet")
     plan = positions.phrase_results(log, places, positions.piece_starts(texts))._jdf.queryExecution().toString()
     assert "book_files" not in plan and "content" not in plan
+
+
+def test_phrases_are_found_from_neighbours_not_from_files_holding_all_words(spark):
+    # Every file holds both words, but only one has them side by side.
+    texts = [(f"/x/f{i:02}", "one two" if i == 7 else "two one") for i in range(40)]
+    stored = positions.token_pieces(spark.createDataFrame([(p, 0, t) for p, t in texts], "path string, piece int, text string"))
+    log = spark.createDataFrame([(i, "search", "one two") for i in range(3)], "query_id long, command string, query_text string")
+    found = positions.phrase_results(log, positions.term_places(stored), positions.piece_starts(stored))
+    assert sorted(map(tuple, found.collect())) == [(i, "f07", 1, 1) for i in range(3)]
