@@ -95,3 +95,19 @@ def test_phrases_are_found_from_neighbours_not_from_files_holding_all_words(spar
     log = spark.createDataFrame([(i, "search", "one two") for i in range(3)], "query_id long, command string, query_text string")
     found = positions.phrase_results(log, positions.term_places(stored), positions.piece_starts(stored))
     assert sorted(map(tuple, found.collect())) == [(i, "f07", 1, 1) for i in range(3)]
+
+
+def test_neighbouring_pieces_share_rows_of_places(spark):
+    pieces = [("/x/a", 0, 2, "Da ro"), ("/x/a", 1, 2, "7 da"), ("/x/a", 3, 1, "da"), ("/x/b", 4, 1, "da")]
+    texts = spark.createDataFrame(pieces, positions.TEXTS_SCHEMA).coalesce(1)
+    found = sorted(map(tuple, positions.term_places(texts).collect()))
+    assert found == [("da", "/x/a", 0, [0, 3]), ("da", "/x/a", 3, [0]), ("da", "/x/b", 4, [0]), ("ro", "/x/a", 0, [1])]
+
+
+def test_places_are_not_spread_out_by_question(spark, stored):
+    log = spark.createDataFrame([(i, "search", "da ro") for i in range(3)], LOG)
+    questions = spark.createDataFrame([(0, ["da", "ro"])], "question long, words array<string>")
+    hits = spark.createDataFrame([(0, "one", 1, 9)], "question long, doc string, rank int, score long")
+    plan = positions.best_passages(hits, questions, positions.term_places(stored), positions.piece_starts(stored))._jdf.queryExecution().toString()
+    assert "explode(places" not in plan
+    assert len({(r["doc"], r["path"], r["passage"]) for r in positions.result_pages(log, stored, positions.term_places(stored), size=1).collect()}) == 1
