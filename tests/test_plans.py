@@ -78,6 +78,24 @@ def test_book_text_is_read_once(spark, tmp_path):
     assert sorted(docs.collect()) == sorted(expected.collect())
 
 
+def test_texts_of_one_row_group_are_shared_out(spark, tmp_path):
+    from tallyspark.sources.books import corpus_docs
+
+    # Many splits, but all rows lie in the one row group of the file. The texts are made up of random digits.
+    path = str(tmp_path / "books")
+    made = spark.range(400).selectExpr("concat('x/', id) path", "repeat(sha2(string(id), 512), 9) content", "id fetched_at")
+    made.coalesce(1).write.option("compression", "none").parquet(path)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        books = spark.read.parquet(path)
+        assert books.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        used = corpus_docs(books).selectExpr("spark_partition_id() AS p").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert used > 1
+
+
 def test_totals_and_sketches_need_no_count_per_term_and_document(spark, data_root):
     tables = f"{data_root}/sf0.001"
 
