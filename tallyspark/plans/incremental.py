@@ -11,7 +11,7 @@ committed epoch and nothing is rewritten. Reading a store merges its epochs:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import base_name
@@ -20,12 +20,12 @@ from tallyspark.operators import weather as weather_ops
 from tallyspark.operators.ordering import number_rows
 from tallyspark.session import fix_rows
 from tallyspark.sources import epoch_log
-from tallyspark.sources.books import latest_pieces, latest_versions
+from tallyspark.sources.books import VERSIONS_BROADCAST_PATHS, latest_versions, version_pieces
 from tallyspark.sources.weather import parse_weather
 
 # ``indexed_in`` is the epoch that holds the postings of a version.
 VERSIONS_SCHEMA = "path string, fetched_at timestamp, version string, indexed_in long"
-POSTINGS_SCHEMA = "path string, version string, term string, freq long"
+POSTINGS_SCHEMA = "path string, term string, freq long"
 DAILY_SCHEMA = "station string, obs_date string, temp int, month string"
 READINGS_SCHEMA = "station string, obs_date string, obs_time string, ingested_at timestamp, temp int, month string"
 # The daily store is laid out by calendar month (12 folders a batch, not 366 small ones), so a
@@ -43,7 +43,7 @@ def apply_book_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id
     The digests of all files are compared with those the store knows before any text is tokenized: a file
     that was fetched again unchanged keeps its postings, and one older than the known fetch is passed over. Postings are
     committed before the path versions that make them visible, so a stop between
-    the two only leaves an unread attempt behind.
+    the two only leaves an unread attempt behind. Tokens carry the number of their file, not its path.
     """
     versions_root, postings_root = f"{store}/versions", f"{store}/postings"
     if epoch_log.is_committed(spark, versions_root, batch_id):
@@ -53,16 +53,22 @@ def apply_book_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id
     unchanged = F.col("version") == F.col("known.version")
     news = fix_rows(latest_versions(batch).join(known, "path", "left")
                     .where(F.col("known").isNull() | (F.struct("fetched_at", "version") > F.col("known")))
-                    .select("path", "fetched_at", "version", F.when(unchanged, F.col("known_in")).otherwise(batch_id).alias("indexed_in")))
+                    .select("path", "fetched_at", "version", F.when(unchanged, F.col("known_in")).otherwise(batch_id).alias("indexed_in"))
+                    .sortWithinPartitions("path").withColumn("file", F.monotonically_increasing_id()))
     if not epoch_log.is_committed(spark, postings_root, batch_id):
-        changed = news.where(F.col("indexed_in") == batch_id).select("path")
-        tokens = indexing.tokenize_ascii(latest_pieces(batch.join(changed, "path", "left_semi")), by=("path", "version"))
-        postings = indexing.term_frequencies(tokens, by=("path", "version"))
-        epoch_log.append(postings.select("path", "version", "term", F.col("freq").cast("long").alias("freq")), postings_root, batch_id)
-    epoch_log.append(news, versions_root, batch_id)
+        changed = _near(news.where(F.col("indexed_in") == batch_id))
+        tokens = indexing.tokenize_ascii(version_pieces(batch, changed, by=("file",)), by=("file",))
+        postings = indexing.term_frequencies(tokens, by=("file",)).join(changed, "file")
+        epoch_log.append(postings.select("path", "term", F.col("freq").cast("long").alias("freq")), postings_root, batch_id)
+    epoch_log.append(news.drop("file"), versions_root, batch_id)
     return True
 
 
+def _near(files: DataFrame) -> DataFrame:
+    """``files``, one row per path, marked for broadcast when their number is checked to be small."""
+    return F.broadcast(files) if files.count() <= VERSIONS_BROADCAST_PATHS else files
+
+
 def _shared_snapshot(spark: SparkSession, store: str) -> int | None:
     """The newest epoch snapshotted in both logs of the book index (a compaction may have stopped
     between the two)."""
@@ -82,16 +88,23 @@ def _chosen_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy("path").agg(latest).select("path", "v.*")
 
 
-def _postings_of(spark: SparkSession, store: str, chosen: DataFrame) -> DataFrame:
+def _postings(spark: SparkSession, store: str) -> DataFrame:
+    """``path, term, freq, indexed_in``; an epoch holds one version of a path at most."""
     postings = epoch_log.read(spark, f"{store}/postings", POSTINGS_SCHEMA, use_snapshot=_shared_snapshot(spark, store))
-    return postings.join(chosen.select("path", "version", F.col("indexed_in").alias("epoch")), ["path", "version", "epoch"], "left_semi")
+    return postings.withColumnRenamed("epoch", "indexed_in")
 
 
 def current_book_index(spark: SparkSession, store: str) -> DataFrame:
-    """``term, doc, freq`` of the latest fetch of every indexed path, summed per base name."""
-    rows = _postings_of(spark, store, _chosen_versions(_versions(spark, store)))
-    return rows.groupBy("term", base_name("path").alias("doc")).agg(
-        F.sum("freq").cast("bigint").alias("freq"))
+    """``term, doc, freq`` of the latest fetch of every indexed path, summed per base name.
+
+    Only documents whose name several paths share have counts to add up; those of all others are read as stored.
+    """
+    files = _chosen_versions(_versions(spark, store)).select("path", "indexed_in", base_name("path").alias("doc"))
+    shared = F.count(F.lit(1)).over(Window.partitionBy("doc")) > 1
+    files, postings = fix_rows(files.withColumn("shared", shared)), _postings(spark, store)
+    alone, several = (postings.join(_near(files.where(F.col("shared") == s)), ["path", "indexed_in"]).select("term", "doc", "freq")
+                      for s in (False, True))
+    return alone.unionByName(several.groupBy("term", "doc").agg(F.sum("freq").cast("bigint").alias("freq")))
 
 
 def apply_weather_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -> bool:
@@ -203,10 +216,10 @@ def compact_book_index(spark: SparkSession, store: str) -> int | None:
     half_done = covers is not None
     if covers is None:
         covers = epoch_log.committed_epochs(spark, versions_root).select("epoch")
-    chosen = _chosen_versions(_versions(spark, store).join(covers, "epoch", "left_semi"))
-    postings = _postings_of(spark, store, chosen)
+    chosen = fix_rows(_chosen_versions(_versions(spark, store).join(covers, "epoch", "left_semi")))
     if not half_done:
-        epoch_log.snapshot(postings.drop("epoch"), postings_root, upto, covers=covers)
+        postings = _postings(spark, store).join(_near(chosen), ["path", "indexed_in"], "left_semi")
+        epoch_log.snapshot(postings.drop("indexed_in"), postings_root, upto, covers=covers)
     epoch_log.snapshot(chosen.withColumn("indexed_in", F.lit(upto).cast("long")), versions_root, upto, covers=covers)
     return upto
 

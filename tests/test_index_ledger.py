@@ -37,3 +37,19 @@ def test_unchanged_files_add_no_postings(spark, tmp_path, compact_after):
         if n == compact_after:
             incremental.compact_book_index(spark, store)
         assert {(r["term"], r["doc"]): r["freq"] for r in incremental.current_book_index(spark, store).collect()} == counts
+
+
+def test_reading_the_index_moves_only_counts_that_add_up(spark, tmp_path):
+    store = str(tmp_path / "store")
+    rows = [("/a/x", "one two", datetime(2024, 1, 1)), ("/b/x", "two", datetime(2024, 1, 1)), ("/a/y", "two two", datetime(2024, 1, 1))]
+    incremental.apply_book_batch(spark, store, spark.createDataFrame(rows, "path string, content string, fetched_at timestamp"), 0)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        index = incremental.current_book_index(spark, store)
+        plan = index._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" not in plan
+    assert plan.count("Exchange hashpartitioning(term") == 1 and plan.count("Union") == 1
+    assert sorted(map(tuple, index.collect())) == [("one", "x", 1), ("two", "x", 2), ("two", "y", 2)]
