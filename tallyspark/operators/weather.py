@@ -148,9 +148,13 @@ def outlier_days(daily: DataFrame, deviations: float = 3.0) -> DataFrame:
 
 
 def standing_readings(deliveries: DataFrame) -> DataFrame:
-    """``station, obs_date, obs_time, ingested_at, temp``: the latest delivery of each observation, ties to the higher reading."""
+    """``station, obs_date, obs_time, ingested_at, temp``: the latest delivery of each observation, ties to the higher reading.
+
+    Hardly any observation is delivered twice, so rows are brought together by day once, as a daily maximum needs them too,
+    rather than reduced and sorted before they move.
+    """
     latest = F.max(F.struct("ingested_at", "temp")).alias("v")
-    return deliveries.groupBy("station", "obs_date", "obs_time").agg(latest).select("station", "obs_date", "obs_time", "v.*")
+    return deliveries.repartition("station", "obs_date").groupBy("station", "obs_date", "obs_time").agg(latest).select("station", "obs_date", "obs_time", "v.*")
 
 
 def trends(daily: DataFrame) -> DataFrame:

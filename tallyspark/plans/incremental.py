@@ -158,7 +158,8 @@ def refresh_calendar_sums(spark: SparkSession, daily_store: str, calendar_store:
                           changed: DataFrame, batch_id: int, station_chars: int = 10, corrected: bool = False) -> bool:
     """Recompute the calendar-day sums touched by ``changed`` daily rows from the daily store.
 
-    With ``corrected`` that is a store of observations, of which only the latest deliveries count.
+    With ``corrected`` that is a store of observations, of which only the latest deliveries count; it isn't needed right
+    after :func:`compact_readings_store`, which leaves nothing else.
 
     Only keys whose days changed are recomputed: the store is read for the touched months only,
     and its rows are cut to the touched keys before the daily maximum is taken. Each refresh is
@@ -166,11 +167,11 @@ def refresh_calendar_sums(spark: SparkSession, daily_store: str, calendar_store:
     """
     if epoch_log.is_committed(spark, calendar_store, batch_id):
         return False
-    keys = weather_ops.calendar_day_key(changed, station_chars).select("key").distinct()
+    key = F.concat(F.substring("station", 1, station_chars), F.lit("-"), F.substring("obs_date", 5, 4))
+    keys = fix_rows(changed.select(key.alias("key"), F.substring("obs_date", 5, 2).alias("m")).distinct())
     # At most 12 calendar months: a bounded list, used to prune the store's month folders.
-    months = [r.m for r in changed.select(F.substring("obs_date", 5, 2).alias("m")).distinct().collect()]
+    months = [r.m for r in keys.select("m").distinct().collect()]
     rows = epoch_log.read(spark, daily_store, READINGS_SCHEMA if corrected else DAILY_SCHEMA).where(F.col("month").isin(months))
-    key = F.concat(F.substring("station", 1, station_chars), F.lit("-"), F.substring("obs_date", 5, 4))
     touched = rows.withColumn("key", key).join(F.broadcast(keys) if keys.count() <= KEYS_BROADCAST_ROWS else keys,
                                                "key", "left_semi")
     daily = weather_ops.daily_max(weather_ops.standing_readings(touched) if corrected else touched)
