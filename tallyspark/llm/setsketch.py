op11_shingle_groups: take full word sets of candidate texts only

Symptom: Grouping near duplicates used most of its CPU in Python, much of it in the second pass over the texts.
Evidence: The plan had a null check on the digest below the semi join, so the sets of all texts were computed there to keep those of 14% of them.
Fix: Join the sets null-safe on their digest, so that texts are cut down to the candidates before their sets are taken.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 774 -> 526 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 5818 -> 2851 s, shuffle 16.92 -> 16.92 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 67 -> 32 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 0.6 GB of input CPU 1394 -> 1144 s, shuffle 1.85 -> 1.85 GB, spill 2.70 -> 2.70 GB, read 0.36 -> 0.36 GB, longest task 38 -> 43 s, peak JVM execution memory of a task 1040 -> 1040 MB.

@@ -175,9 +175,15 @@ def _candidate_sets(docs: DataFrame, classes: DataFrame, shared: DataFrame, shin
     lows = wanted.select("low").distinct()
     if wanted.count() <= BROADCAST_IDS:
         lows = F.broadcast(lows)
+    return _read_sets(docs, wanted, lows, shingle).dropDuplicates(["node"]).checkpoint()
+
+
+def _read_sets(docs: DataFrame, wanted: DataFrame, lows: DataFrame, shingle: int) -> DataFrame:
+    """``node, shingles`` of the sets in ``wanted``, read from the texts whose ids are in ``lows``."""
     texts = docs.join(lows, docs["id"].eqNullSafe(lows["low"]), "left_semi")
     found = texts.select(_set_column(texts["text"], shingle).alias("s")).select("s.digest", "s.shingles")
-    return wanted.select("node", "digest").join(found, "digest").dropDuplicates(["node"]).select("node", "shingles").checkpoint()
+    # A plain equality would have Spark look for null digests, and so take the sets of all texts, before the semi join.
+    return wanted.join(found, wanted["digest"].eqNullSafe(found["digest"])).select("node", "shingles")
 
 
 def _outside_pairs(shared: DataFrame, facts: DataFrame, components: DataFrame, percent: int) -> DataFrame:

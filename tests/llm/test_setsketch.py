@@ -49,6 +49,14 @@ def test_groups_against_all_pairs(spark):
     assert setsketch.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_only_texts_of_candidates_are_read_as_full_sets(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "id long, text string")
+    wanted = spark.createDataFrame([(0, 1, b"x")], "node long, low long, digest binary")
+    plan = setsketch._read_sets(docs, wanted, wanted.select("low").distinct(), 5)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("LeftSemi")
+    assert "ArrowEvalPython" in above and "ArrowEvalPython" not in below
+
+
 def _set(draw, n):
     return np.unique(draw.integers(0, 1 << 63, n, np.uint64) * np.uint64(2))
 
