op11_shingle_groups: hash words directly and sort shingles

Symptom: Taking the shingle set of each text was the largest part of the Python time that was left.
Evidence: With the 450,000 words of 8,000 texts, looking hashes up in a memory of words took longer than hashing each word again, and np.unique took six times as long as a sort.
Fix: Hash every word where it stands, without a memory of words, and find repeats in the sorted shingles; the sets are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 774 -> 526 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 5818 -> 2851 s, shuffle 16.92 -> 16.92 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 67 -> 32 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 0.6 GB of input CPU 1394 -> 1144 s, shuffle 1.85 -> 1.85 GB, spill 2.70 -> 2.70 GB, read 0.36 -> 0.36 GB, longest task 38 -> 43 s, peak JVM execution memory of a task 1040 -> 1040 MB.

@@ -38,7 +38,6 @@ BASE, RATE, LIMIT = 1.001, 20.0, 65534
 LEAST_LIKELY = 16.0
 #: Up to this many ids (8 bytes each) of candidates are sent to the scan that reads their texts again.
 BROADCAST_IDS = 1_000_000
-_REMEMBERED_WORDS = 500_000
 
 _draw = np.random.default_rng(11)
 _FACTORS = _draw.integers(0, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -46,26 +45,19 @@ _MARKS = _draw.integers(-(1 << 63), (1 << 63) - 1, BANDS)  # keep keys of differ
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
-
-
-def shingle_set(text: bytes | None, shingle: int, hashes: dict[bytes, int]) -> np.ndarray:
+def shingle_set(text: bytes | None, shingle: int) -> np.ndarray:
     """Hashes of the distinct shingles of a UTF-8 text, ascending; of the whole text if it has fewer words."""
     words = text.lower().split() if text else []  # on bytes both touch ASCII only
     if not words:
         return np.empty(0, np.uint64)
-    each = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    each = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     width = min(shingle, len(words))
     mixed = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
         mixed = (mixed ^ each[i:i + len(mixed)]) * _MIX
         mixed ^= mixed >> np.uint64(32)
-    return np.unique(mixed)
+    mixed.sort()  # several times faster than np.unique
+    return mixed[np.append(True, mixed[1:] != mixed[:-1])]
 
 
 def registers(hashes: np.ndarray) -> np.ndarray:
@@ -109,11 +101,10 @@ def _sketch_column(text: Column, shingle: int) -> Column:
     """Size of the set, a digest of it, and one key per band that holds the band's registers."""
     @F.pandas_udf("n long, digest binary, keys array<long>")
     def udf(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hashes = _WordHashes()
         for batch in batches:
             rows = []
             for t in batch:
-                found = shingle_set(t, shingle, hashes)
+                found = shingle_set(t, shingle)
                 keys = registers(found).view(np.int64) ^ _MARKS if len(found) else None
                 rows.append((len(found), xxhash.xxh3_128_digest(found), keys))
             yield pd.DataFrame(rows, columns=["n", "digest", "keys"])
@@ -124,9 +115,8 @@ def _sketch_column(text: Column, shingle: int) -> Column:
 def _set_column(text: Column, shingle: int) -> Column:
     @F.arrow_udf("digest binary, shingles array<long>")
     def udf(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        hashes = _WordHashes()
         for batch in batches:
-            sets = [shingle_set(t.as_py(), shingle, hashes) for t in batch]
+            sets = [shingle_set(t.as_py(), shingle) for t in batch]
             ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
             digests = pa.array(list(map(xxhash.xxh3_128_digest, sets)), pa.binary())
             values = np.concatenate(sets or [np.empty(0, np.uint64)]).view(np.int64)

@@ -57,6 +57,12 @@ def test_only_texts_of_candidates_are_read_as_full_sets(spark):
     assert "ArrowEvalPython" in above and "ArrowEvalPython" not in below
 
 
+def test_a_shingle_set_is_ascending_without_repeats():
+    found = setsketch.shingle_set(b"a b c A B C a b c d", 3)
+    assert len(found) == 4 and (found[1:] > found[:-1]).all()
+    assert [len(setsketch.shingle_set(t, 3)) for t in (None, b"", b" \n", b"One", b"one two", b"x x x x x")] == [0, 0, 0, 1, 1, 1]
+
+
 def _set(draw, n):
     return np.unique(draw.integers(0, 1 << 63, n, np.uint64) * np.uint64(2))
 
