@@ -48,7 +48,7 @@ def apply_book_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id
     versions_root, postings_root = f"{store}/versions", f"{store}/postings"
     if epoch_log.is_committed(spark, versions_root, batch_id):
         return False
-    known = _chosen_versions(_versions(spark, store)).select(
+    known = _chosen_versions(_versions(spark, store, _shared_snapshot(spark, store))).select(
         "path", F.struct("fetched_at", "version").alias("known"), F.col("indexed_in").alias("known_in"))
     unchanged = F.col("version") == F.col("known.version")
     news = fix_rows(latest_versions(batch).join(known, "path", "left")
@@ -78,8 +78,8 @@ def _shared_snapshot(spark: SparkSession, store: str) -> int | None:
     return None if row is None else row.e
 
 
-def _versions(spark: SparkSession, store: str) -> DataFrame:
-    return epoch_log.read(spark, f"{store}/versions", VERSIONS_SCHEMA, use_snapshot=_shared_snapshot(spark, store))
+def _versions(spark: SparkSession, store: str, snapshot: int | None) -> DataFrame:
+    return epoch_log.read(spark, f"{store}/versions", VERSIONS_SCHEMA, use_snapshot=snapshot)
 
 
 def _chosen_versions(versions: DataFrame) -> DataFrame:
@@ -88,9 +88,9 @@ def _chosen_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy("path").agg(latest).select("path", "v.*")
 
 
-def _postings(spark: SparkSession, store: str) -> DataFrame:
+def _postings(spark: SparkSession, store: str, snapshot: int | None) -> DataFrame:
     """``path, term, freq, indexed_in``; an epoch holds one version of a path at most."""
-    postings = epoch_log.read(spark, f"{store}/postings", POSTINGS_SCHEMA, use_snapshot=_shared_snapshot(spark, store))
+    postings = epoch_log.read(spark, f"{store}/postings", POSTINGS_SCHEMA, use_snapshot=snapshot)
     return postings.withColumnRenamed("epoch", "indexed_in")
 
 
@@ -99,9 +99,10 @@ def current_book_index(spark: SparkSession, store: str) -> DataFrame:
 
     Only documents whose name several paths share have counts to add up; those of all others are read as stored.
     """
-    files = _chosen_versions(_versions(spark, store)).select("path", "indexed_in", base_name("path").alias("doc"))
+    snapshot = _shared_snapshot(spark, store)
+    files = _chosen_versions(_versions(spark, store, snapshot)).select("path", "indexed_in", base_name("path").alias("doc"))
     shared = F.count(F.lit(1)).over(Window.partitionBy("doc")) > 1
-    files, postings = fix_rows(files.withColumn("shared", shared)), _postings(spark, store)
+    files, postings = fix_rows(files.withColumn("shared", shared)), _postings(spark, store, snapshot)
     alone, several = (postings.join(_near(files.where(F.col("shared") == s)), ["path", "indexed_in"]).select("term", "doc", "freq")
                       for s in (False, True))
     return alone.unionByName(several.groupBy("term", "doc").agg(F.sum("freq").cast("bigint").alias("freq")))
@@ -217,9 +218,10 @@ def compact_book_index(spark: SparkSession, store: str) -> int | None:
     half_done = covers is not None
     if covers is None:
         covers = epoch_log.committed_epochs(spark, versions_root).select("epoch")
-    chosen = fix_rows(_chosen_versions(_versions(spark, store).join(covers, "epoch", "left_semi")))
+    snapshot = _shared_snapshot(spark, store)
+    chosen = fix_rows(_chosen_versions(_versions(spark, store, snapshot).join(covers, "epoch", "left_semi")))
     if not half_done:
-        postings = _postings(spark, store).join(_near(chosen), ["path", "indexed_in"], "left_semi")
+        postings = _postings(spark, store, snapshot).join(_near(chosen), ["path", "indexed_in"], "left_semi")
         epoch_log.snapshot(postings.drop("indexed_in"), postings_root, upto, covers=covers)
     epoch_log.snapshot(chosen.withColumn("indexed_in", F.lit(upto).cast("long")), versions_root, upto, covers=covers)
     return upto

@@ -53,3 +53,17 @@ def test_reading_the_index_moves_only_counts_that_add_up(spark, tmp_path):
     assert "SortMergeJoin" not in plan
     assert plan.count("Exchange hashpartitioning(term") == 1 and plan.count("Union") == 1
     assert sorted(map(tuple, index.collect())) == [("one", "x", 1), ("two", "x", 2), ("two", "y", 2)]
+
+
+def test_reading_the_index_looks_its_snapshot_up_once(spark, tmp_path, monkeypatch):
+    store = str(tmp_path / "store")
+    rows = [("x/a", "one two", datetime(2022, 1, 1)), ("y/a", "two", datetime(2022, 1, 2)), ("y/b", "", datetime(2022, 1, 2))]
+    incremental.apply_book_batch(spark, store, spark.createDataFrame(rows, "path string, content string, fetched_at timestamp"), 0)
+    asked, plain = [], incremental._shared_snapshot
+    monkeypatch.setattr(incremental, "_shared_snapshot", lambda *args: asked.append(plain(*args)) or asked[-1])
+    for snapshot in (None, 0):
+        found = incremental.current_book_index(spark, store).collect()
+        assert sorted(map(tuple, found)) == [("one", "a", 1), ("two", "a", 2)]
+        assert asked == [snapshot]
+        incremental.compact_book_index(spark, store)
+        asked.clear()
